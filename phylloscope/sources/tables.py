@@ -87,7 +87,7 @@ def scan_run(predictions: DataFrame, runs: DataFrame | None = None,
         raise ValueError("runs is needed to pick the latest run")
     # One row, so the broadcast is bounded by construction.
     chosen = F.broadcast(latest_run_id(runs))
-    return predictions.join(chosen, "run_id", "left_semi")
+    return predictions.join(chosen, "run_id", "left_semi").select(*predictions.columns)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
