@@ -112,7 +112,7 @@ def jpeg_header(content: Column) -> Column:
     """Struct of JPEG header facts, or NULL when no valid start-of-frame is found."""
     starts_like_jpeg = _bytes_at(content, 1, 2) == JPEG_SOI
     frame = _jpeg_frame(F.when(starts_like_jpeg, content))
-    return F.when(frame.isNotNull(), F.struct(
+    return F.when(frame["width"].isNotNull(), F.struct(
         F.lit("JPEG").alias("format"),
         frame["width"].alias("width"),
         frame["height"].alias("height"),
