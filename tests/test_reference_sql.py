@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from phylloscope.plans import analytics, inbox, review, store
 from phylloscope.plans.sql import available, reference_sql
 from phylloscope.streaming import jobs as streaming
 from tests.compare import diff
+from tests.conftest import data_root
 
 JOBS = {
     "disease_counts": analytics.disease_counts,
@@ -62,14 +65,16 @@ def test_every_reference_sql_has_a_job():
     assert set(available()) <= set(JOBS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, name, folder):
     if name not in available():
         pytest.skip("no reference SQL")
-    df = JOBS[name](spark, sf001)
+    tables_dir = os.path.join(data_root(), folder)
+    df = JOBS[name](spark, tables_dir)
     drop = CLOCK_COLUMNS.get(name, ())
     df = df.select(*[c for c in df.columns if c not in drop])
-    only_ours, only_theirs = diff(df, sf001, reference_sql(name))
+    only_ours, only_theirs = diff(df, tables_dir, reference_sql(name))
     assert not only_ours and not only_theirs, (
         f"{name}: {sum(only_ours.values())} rows only in Spark, e.g. {list(only_ours)[:3]}; "
         f"{sum(only_theirs.values())} only in DuckDB, e.g. {list(only_theirs)[:3]}")
