@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phylloscope.session import materialize
+
 _PID = "_seq_partition"
 
 
@@ -63,7 +65,7 @@ def sequence_numbers(df: DataFrame, key: str, counters: Mapping[str, Column],
                 running[k] += int(flags.sum())
             yield out
 
-    local = staged.mapInPandas(number, out_schema).checkpoint(eager=True)
+    local = materialize(staged.mapInPandas(number, out_schema))
     totals = {row[_PID]: row for row in local.groupBy(_PID).agg(
         *[F.max(_local(k)).alias(k) for k in names]).collect()}
     result = local

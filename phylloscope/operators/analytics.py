@@ -213,13 +213,18 @@ def error_counts_by_stage(errors: DataFrame) -> DataFrame:
                  F.max("created_at").alias("last_at")))
 
 
-def approx_distinct_paths_daily(observations: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per UTC day of observation: approximate distinct paths and the exact number of rows.
-
-    HyperLogLog++ sketches merge across tasks, so a path observed thousands
-    of times a day adds nothing to the shuffle.
+def approx_distinct_paths_daily(observations: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per UTC day of observation: distinct paths seen and the exact number of rows.
+
+    By default the distinct count is exact: (day, path) pairs are reduced
+    map-side first, so a path observed thousands of times a day crosses the
+    shuffle once per task, and the answer is never off.  With ``rsd`` a
+    HyperLogLog++ sketch of that relative error is used instead, which sends
+    fixed-size sketches rather than distinct paths.
     """
+    distinct = (F.count_distinct("path") if rsd is None
+                else F.approx_count_distinct("path", rsd))
     return (observations.groupBy(utc_date(F.col("observed_at")).alias("observed_date"))
-            .agg(F.approx_count_distinct("path", rsd).alias("distinct_paths"),
+            .agg(distinct.alias("distinct_paths"),
                  F.count(F.lit(1)).alias("observations"))
             .orderBy("observed_date"))

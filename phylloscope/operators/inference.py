@@ -63,16 +63,18 @@ def validate_images(listing: DataFrame,
     """Every direct inbox file, any suffix, once: ``path, is_valid, error_message``."""
     return (check_entries(listing, suffixes)
             .select("path", "is_valid", "error_message")
-            .dropDuplicates(["path"]))
+            .distinct())
 
 
 def checked_candidates(listing: DataFrame,
                        suffixes: Sequence[str] = schemas.DEFAULT_SUFFIXES) -> DataFrame:
     """Inbox candidates (supported suffix) once each, with validity and header facts."""
+    # Repeated listing rows are copies with equal header facts, so whole-row
+    # distinct removes them with a hash aggregate after the bytes are dropped.
     return (check_entries(listing, suffixes)
             .where(F.col("is_supported"))
             .drop("is_supported")
-            .dropDuplicates(["path"]))
+            .distinct())
 
 
 def image_metadata(listing: DataFrame,

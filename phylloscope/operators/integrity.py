@@ -45,14 +45,20 @@ def _violations(rows: DataFrame, table: str, violation: str, detail) -> DataFram
 
 
 def duplicate_keys(df: DataFrame, table: str) -> DataFrame:
-    """Key values on two or more rows: 'identical' when all those rows are equal, else 'conflicting'."""
+    """Key values on two or more rows: 'identical' when all those rows are equal, else 'conflicting'.
+
+    Repeated keys are found first with a hash count on the key alone; whole
+    rows are compared (``min`` against ``max`` of the row struct) only for
+    the rows of those keys, so the full table is never sorted.
+    """
     pk = PRIMARY_KEYS[table]
+    keyed = df.where(F.col(pk).isNotNull())
+    repeated = (keyed.groupBy(pk).agg(F.count(F.lit(1)).alias("row_count"))
+                .where(F.col("row_count") > 1))
     whole = F.struct(*[F.col(c) for c in df.columns])
-    grouped = (df.where(F.col(pk).isNotNull())
-               .groupBy(pk)
-               .agg(F.count(F.lit(1)).alias("row_count"),
-                    F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-               .where(F.col("row_count") > 1))
+    compared = (keyed.join(repeated.select(pk), pk, "left_semi")
+                .groupBy(pk).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi")))
+    grouped = repeated.join(compared, pk)
     return grouped.select(
         F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("violation"),
         F.col(pk).cast("string").alias("key_value"),
@@ -62,13 +68,17 @@ def duplicate_keys(df: DataFrame, table: str) -> DataFrame:
 
 
 def null_keys(df: DataFrame, table: str) -> DataFrame:
+    """NULL key and required columns, from one pass over the table."""
     pk = PRIMARY_KEYS[table]
-    parts = [_violations(df.where(F.col(c).isNull()), table, "null_key", c)
-             for c in (pk, *REQUIRED[table])]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    columns = (pk, *REQUIRED[table])
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]),
+                       lambda x: x.isNotNull())
+    rows = (df.where(F.exists(F.array(*[F.col(c).isNull() for c in columns]), lambda x: x))
+            .select(F.col(pk).cast("string").alias("key_value"),
+                    F.explode(missing).alias("detail")))
+    return (rows.groupBy("key_value", "detail").agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(table).alias("table_name"), F.lit("null_key").alias("violation"),
+                    "key_value", "detail", "row_count"))
 
 
 def missing_parents(tables: Mapping[str, DataFrame], table: str) -> Iterable[DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from phylloscope import schemas
 from phylloscope.functions import numeric, paths
 from phylloscope.functions.ordering import sequence_numbers
+from phylloscope.session import materialize
 from phylloscope.operators.inference import (STUB_MODEL, Model, checked_candidates,
                                              clock_column, score_with_model)
 
@@ -247,14 +248,15 @@ def plan_file_routing(batch: DataFrame, stored_files: DataFrame | None, run_id:
     links = (cands.select("filename", F.col("file_id").alias("_p")).join(q, "filename")
              .where(F.col("_q") < F.col("_p")).select("_p", "_q"))
     if not links.isEmpty():
-        resolved = resolved.checkpoint()
+        resolved = materialize(resolved)
         while True:
             fallen = resolved.where("_fallback").select(F.col("file_id").alias("_q"))
             newly = (links.join(fallen, "_q", "left_semi").select(F.col("_p").alias("file_id"))
                      .distinct().withColumn("_new", F.lit(True)))
-            updated = (resolved.join(newly, "file_id", "left")
-                       .withColumn("_fallback", F.col("_fallback") | F.coalesce("_new", F.lit(False)))
-                       .drop("_new").checkpoint())
+            updated = materialize(
+                resolved.join(newly, "file_id", "left")
+                .withColumn("_fallback", F.col("_fallback") | F.coalesce("_new", F.lit(False)))
+                .drop("_new"))
             if updated.where("_fallback").count() == resolved.where("_fallback").count():
                 resolved = updated
                 break

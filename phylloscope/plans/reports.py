@@ -9,7 +9,7 @@ from phylloscope.operators import analytics as A
 from phylloscope.operators import review as V
 from phylloscope.operators import runs as R
 from phylloscope.plans.analytics import _read
-from phylloscope.session import fresh_dir
+from phylloscope.session import fresh_dir, materialize
 from phylloscope.sinks import exports
 from phylloscope.sinks import reports as K
 from phylloscope.sources.tables import latest_run_id, run_filter
@@ -24,16 +24,16 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report_json(spark: SparkSession, tables_dir: str, destination: str | None = None
                        ) -> DataFrame:
     """Each run's report summary as one JSON document, also written one document per run."""
-    docs = exports.report_json(_summary(spark, tables_dir)).checkpoint()
-    exports.write_documents(docs, "summary_json",
-                            destination or f"{fresh_dir(spark, 'report_json')}/summaries")
+    docs = materialize(exports.report_json(_summary(spark, tables_dir)))
+    exports.write_json_lines(docs, "summary_json",
+                             destination or f"{fresh_dir(spark, 'report_json')}/summaries")
     return docs
 
 
 def render_run_reports(spark: SparkSession, tables_dir: str, destination: str | None = None
                        ) -> DataFrame:
     """One Markdown report per run, also written one document per run."""
-    docs = K.render_run_reports(_summary(spark, tables_dir)).checkpoint()
+    docs = materialize(K.render_run_reports(_summary(spark, tables_dir)))
     exports.write_documents(docs, "report_markdown",
                             destination or f"{fresh_dir(spark, 'report_markdown')}/reports")
     return docs
@@ -56,9 +56,9 @@ def export_report_bundle(spark: SparkSession, tables_dir: str, run_id: str | Non
         run_id = first["run_id"]
     folder = f"{destination or fresh_dir(spark, 'report_bundle')}/reports/{run_id}"
     run_preds = run_filter(predictions, run_id)
-    summary = R.run_report_summary(run_filter(runs, run_id), run_filter(files, run_id),
-                                   run_preds, run_filter(errors, run_id),
-                                   run_filter(flags, run_id)).checkpoint()
+    summary = materialize(R.run_report_summary(run_filter(runs, run_id), run_filter(files, run_id),
+                                               run_preds, run_filter(errors, run_id),
+                                               run_filter(flags, run_id)))
     artifacts = {
         "summary_json": exports.report_json(summary).select("summary_json"),
         "report_markdown": K.render_run_reports(summary).select("report_markdown"),
@@ -84,8 +84,8 @@ def export_report_bundle(spark: SparkSession, tables_dir: str, run_id: str | Non
 def export_csv(spark: SparkSession, tables_dir: str, destination: str | None = None
                ) -> DataFrame:
     """Export the labeling worksheet as one CSV file; returns the file's path and row count."""
-    worksheet = V.review_template(*_read(spark, tables_dir, "review_flags", "files",
-                                         "predictions")).checkpoint()
+    worksheet = materialize(V.review_template(*_read(spark, tables_dir, "review_flags", "files",
+                                                     "predictions")))
     path = exports.export_csv(worksheet, destination or
                               f"{fresh_dir(spark, 'export_csv')}/review_worksheet.csv")
     return worksheet.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -16,6 +16,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (seen ids, per-path episodes) lives off-heap in RocksDB,
+    # so it can outgrow executor memory without garbage-collection pauses.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -98,3 +102,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, "1")
+
+
+def materialize(df):
+    """Cut a frame's lineage: write it once to the reliable checkpoint folder and read it back.
+
+    The frame is persisted first, so that its plan runs once: a bare
+    checkpoint computes it a second time to write the files, which doubles
+    the work and would repeat side effects such as file moves.  After the
+    checkpoint the persisted copy is released; the result reads the
+    checkpoint files, which survive the loss of any executor.
+    """
+    from pyspark import StorageLevel
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

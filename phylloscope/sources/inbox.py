@@ -48,10 +48,12 @@ def discover_files(listing: DataFrame,
     suffix (lower-cased, from the last '.' that is not the first character)
     decides.  Repeated listing rows give one row.
     """
+    # Listing rows with the same path are copies, so removing repeated whole
+    # rows is a hash aggregate on narrow columns rather than a sort by path.
     return (inbox_entries(listing)
             .where(supported(F.col("suffix"), suffixes))
             .select(*DISCOVERED_COLUMNS)
-            .dropDuplicates(["path"]))
+            .distinct())
 
 
 def select_paths(requested: DataFrame, candidates: DataFrame,
