@@ -66,21 +66,16 @@ def review_template(review_flags: DataFrame, files: DataFrame,
                     predictions: DataFrame) -> DataFrame:
     """Labeling worksheet: pending flags in context or, only if none is pending, unflagged low-confidence rows.
 
-    The choice stays inside the plan: the fallback rows are kept only when an
-    anti join against one pending row finds nothing, so the two sources are
-    never mixed and nothing is collected to decide.
+    Which source applies is decided by one ``isEmpty`` check on the pending
+    flags (a one-row probe); the worksheet itself stays a lazy frame, and
+    the two sources are never mixed.
     """
-    pending = pending_review_details(review_flags, files, predictions)
-    first = pending.select(*TEMPLATE_COLUMNS).unionByName(
-        unflagged_low_confidence(predictions, review_flags, files).select(
-            F.lit(None).cast("long").alias("review_id"), "run_id", "file_id", "filename",
-            "predicted_class", "confidence", F.lit(None).cast("string").alias("human_label"),
-            F.lit("pending").alias("status"))
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(review_flags.where(F.col("status") == "pending")
-                          .select(F.lit(1).alias("_k")).limit(1)), "_k", "left_anti")
-        .drop("_k"))
-    return first
+    if not review_flags.where(F.col("status") == "pending").isEmpty():
+        return pending_review_details(review_flags, files, predictions).select(*TEMPLATE_COLUMNS)
+    return unflagged_low_confidence(predictions, review_flags, files).select(
+        F.lit(None).cast("long").alias("review_id"), "run_id", "file_id", "filename",
+        "predicted_class", "confidence", F.lit(None).cast("string").alias("human_label"),
+        F.lit("pending").alias("status"))
 
 
 def apply_review_decisions(review_flags: DataFrame, decisions: DataFrame) -> DataFrame:

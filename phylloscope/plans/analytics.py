@@ -149,3 +149,13 @@ def search_predictions(spark: SparkSession, tables_dir: str, search_text: str =
 def format_for_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     details = B.prediction_details(*_read(spark, tables_dir, "predictions", "files"))
     return B.format_for_display(details)
+
+
+def class_drift_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from phylloscope.operators.monitoring import class_drift_weekly as drift
+    return drift(_predictions(spark, tables_dir, None))
+
+
+def file_rescore_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from phylloscope.operators.monitoring import file_rescore_gaps as gaps
+    return gaps(_predictions(spark, tables_dir, None))

@@ -49,3 +49,9 @@ def calibrate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.review_threshold_sweep(*_read(spark, tables_dir, "predictions", "review_flags"))
+
+
+def review_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from phylloscope.operators.monitoring import review_backlog_age as backlog
+    (flags,) = _read(spark, tables_dir, "review_flags")
+    return backlog(flags)

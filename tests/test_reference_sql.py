@@ -55,6 +55,9 @@ JOBS = {
     "stream_inbox": streaming.stream_inbox,
     "stream_daily_class_counts": streaming.stream_daily_class_counts,
     "stream_error_counts": streaming.stream_error_counts,
+    "review_backlog_age": review.review_backlog_age,
+    "class_drift_weekly": analytics.class_drift_weekly,
+    "file_rescore_gaps": analytics.file_rescore_gaps,
 }
 
 # Columns a query stamps with the job's clock, left out of the comparison.
