@@ -100,7 +100,7 @@ def batch_rows(outcomes: DataFrame, ids: DataFrame, run_id: str) -> DataFrame:
             .withColumn("run_id", F.lit(run_id))
             .withColumn("status", F.when(F.col("file_status") == PROCESSED, F.lit(PROCESSED))
                         .otherwise(F.lit(FAILED)))
-            .withColumn("review_flagged", F.col("review_id").isNotNull()))
+            .withColumn("review_flagged", F.col("is_low_confidence")))
 
 
 def run_results(batch: DataFrame) -> DataFrame:
