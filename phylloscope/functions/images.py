@@ -73,8 +73,7 @@ def jpeg_frame_of(data: bytes | None) -> tuple[int, int, int] | None:
     return None
 
 
-@F.pandas_udf(FRAME_TYPE)
-def _jpeg_frame(content: pd.Series) -> pd.DataFrame:
+def _jpeg_frames(content: pd.Series) -> pd.DataFrame:
     frames = [jpeg_frame_of(b) for b in content]
     return pd.DataFrame({
         "width": pd.array([f[0] if f else None for f in frames], dtype="Int32"),
@@ -83,6 +82,11 @@ def _jpeg_frame(content: pd.Series) -> pd.DataFrame:
     })
 
 
+# Marked non-deterministic only so that the optimizer never copies the call
+# into a pushed-down filter: each file's bytes then go to Python once.
+_jpeg_frame = F.pandas_udf(_jpeg_frames, FRAME_TYPE).asNondeterministic()
+
+
 def _mode_from(code: Column, modes: dict[int, str]) -> Column:
     expr = None
     for key, name in modes.items():

@@ -7,10 +7,10 @@ inflated by a fan-out between children.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phylloscope.operators.analytics import top_classes
+from phylloscope.operators.analytics import is_healthy
 from phylloscope.sources.tables import latest_run
 
 RUN_COLUMNS = ("run_id", "started_at", "finished_at", "total_files", "successful_files",
@@ -85,15 +85,25 @@ def run_report_summary(runs: DataFrame, files: DataFrame, predictions: DataFrame
                        errors: DataFrame, review_flags: DataFrame, top_k: int = 5) -> DataFrame:
     """One report row per run: metadata, counts, top disease classes, confidence and review backlog."""
     f, p, _ = child_counts(files, predictions, errors)
-    stats = (predictions.groupBy("run_id")
-             .agg(F.avg("confidence").alias("_avg"),
-                  F.count_if(F.col("is_low_confidence")).alias("_low"),
-                  F.count(F.lit(1)).alias("_rows")))
+    # One aggregate per (run, class) feeds both the run statistics and the
+    # top classes, so predictions are scanned once for the two.
+    per_class = (predictions.groupBy("run_id", "predicted_class")
+                 .agg(F.count(F.lit(1)).alias("_rows"), F.sum("confidence").alias("_sum"),
+                      F.count("confidence").alias("_n"),
+                      F.count_if(F.col("is_low_confidence")).alias("_low")))
+    stats = (per_class.groupBy("run_id")
+             .agg((F.sum("_sum") / F.sum("_n")).alias("_avg"), F.sum("_low").alias("_low"),
+                  F.sum("_rows").alias("_rows")))
     errs = errors.groupBy("run_id").agg(F.count(F.lit(1)).alias("errors_logged"))
     pending = (review_flags.where(F.col("status") == "pending")
                .groupBy("run_id").agg(F.count(F.lit(1)).alias("review_queue_count")))
-    # Top classes: ranked per run first, so each run collects at most top_k rows.
-    top = (top_classes(predictions, top_k).groupBy("run_id")
+    counts = (per_class.where(F.col("predicted_class").isNotNull()
+                              & ~is_healthy(F.col("predicted_class")))
+              .select("run_id", "predicted_class", F.col("_rows").alias("count")))
+    ranked = Window.partitionBy("run_id").orderBy(F.col("count").desc(),
+                                                  F.col("predicted_class").asc())
+    top = (counts.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top_k)
+           .groupBy("run_id")
            .agg(F.sort_array(F.collect_list(F.struct("rank", "predicted_class", "count")))
                 .alias("_ranked"))
            .select("run_id", F.transform("_ranked", lambda s: F.struct(
