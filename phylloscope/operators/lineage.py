@@ -61,6 +61,31 @@ def stored_max(df: DataFrame | None, column: str, run_id: str | None = None) ->
 
 
 ID_COLUMNS = ("file_id", "prediction_id", "error_id", "review_id")
+ID_TABLES = {"file_id": "files", "prediction_id": "predictions", "error_id": "errors",
+             "review_id": "review_flags"}
+
+
+def stored_maxima(stored: Mapping[str, DataFrame], run_id: str | None = None) -> dict[str, int]:
+    """Largest stored id of each id column (0 for a missing or empty table), in one job.
+
+    A replayed run's own rows are left out, so replaying it reuses its ids.
+    """
+    parts = []
+    for column, table in ID_TABLES.items():
+        df = stored.get(table)
+        if df is None:
+            continue
+        if run_id is not None:
+            df = df.where(~F.col("run_id").eqNullSafe(F.lit(run_id)))
+        parts.append(df.agg(F.max(column).cast("long").alias("value"))
+                     .select(F.lit(column).alias("column"), "value"))
+    found = {}
+    if parts:
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        found = {r["column"]: r["value"] for r in union.collect()}
+    return {c: int(found.get(c) or 0) for c in ID_COLUMNS}
 
 
 def assign_ids(outcomes: DataFrame, stored: Mapping[str, DataFrame] | None = None,
@@ -71,13 +96,7 @@ def assign_ids(outcomes: DataFrame, stored: Mapping[str, DataFrame] | None = Non
     ``review_id`` number the processed, failed and flagged ones.  Numbers
     come from a range-partitioned sequence, so no single task sees all rows.
     """
-    stored = stored or {}
-    base = {
-        "file_id": stored_max(stored.get("files"), "file_id", run_id),
-        "prediction_id": stored_max(stored.get("predictions"), "prediction_id", run_id),
-        "error_id": stored_max(stored.get("errors"), "error_id", run_id),
-        "review_id": stored_max(stored.get("review_flags"), "review_id", run_id),
-    }
+    base = stored_maxima(stored or {}, run_id)
     processed = F.col("file_status") == PROCESSED
     counters = {
         "file_id": F.lit(True),

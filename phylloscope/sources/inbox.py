@@ -113,7 +113,9 @@ def list_directories(spark: SparkSession, directories: Iterable[str],
                         "inbox_dir": directory.rstrip("/"),
                         "is_dir": is_dir,
                         "size_bytes": int(info.size or 0),
-                        "modified_at": pd.Timestamp(info.mtime_ns or 0, unit="ns", tz="UTC"),
+                        # Spark timestamps hold microseconds.
+                        "modified_at": pd.Timestamp((info.mtime_ns or 0) // 1000, unit="us",
+                                                    tz="UTC"),
                         "content": content,
                     })
             yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
