@@ -1,4 +1,4 @@
-"""Key and reference checks over the lineage tables, and cascading purges of runs.
+"""Key and foreign-key checks over the lineage tables, and cascading purges of runs.
 
 Parquet tables enforce no keys, so the constraints of the store are checked
 as data: every violation is a row.  Checks are aggregates and anti joins, so

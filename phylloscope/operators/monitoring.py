@@ -12,7 +12,7 @@ AGE_BUCKETS = (("under_1d", 0), ("1d_to_7d", 1), ("7d_to_30d", 7), ("over_30d",
 def review_backlog_age(review_flags: DataFrame) -> DataFrame:
     """Pending flags per run and age bucket, aged against the newest time in the flag table.
 
-    The reference time is the latest ``created_at`` or ``reviewed_at`` of any
+    The as-of time is the latest ``created_at`` or ``reviewed_at`` of any
     flag, so the answer depends only on the table.  Flags without a creation
     time form the bucket ``unknown``.
     """

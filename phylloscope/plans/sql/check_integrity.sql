@@ -1,4 +1,4 @@
--- Key, not-null and reference violations of the five lineage tables.
+-- Key, not-null and foreign-key violations of the five lineage tables.
 WITH dup AS (
   SELECT 'runs' AS table_name, run_id AS key_value, COUNT(*) AS n, COUNT(DISTINCT (run_id, started_at, finished_at, total_files, successful_files, failed_files, avg_confidence, notes)) AS d FROM runs WHERE run_id IS NOT NULL GROUP BY run_id
   UNION ALL SELECT 'files', CAST(file_id AS VARCHAR), COUNT(*), COUNT(DISTINCT (file_id, run_id, original_path, filename, extension, file_size_bytes, discovered_at, processed_at, status)) FROM files WHERE file_id IS NOT NULL GROUP BY file_id

@@ -82,8 +82,8 @@ _SHIPPED_KEY = "phylloscope.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark application.
 
-    Pandas UDFs and ``mapInPandas`` functions defined here are pickled by
-    reference, so executors must be able to import the package.  A zip of it
+    Pandas UDFs and ``mapInPandas`` functions defined here are pickled as
+    imports of this package, so executors must be able to import it.  A zip of it
     is written to the shared work folder and added with ``addPyFile``, the
     same as ``--py-files`` at submit time.
     """

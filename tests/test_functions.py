@@ -23,7 +23,7 @@ def test_round_half_even_matches_python_round(spark):
     assert not bad, bad[:5]
 
 
-def _reference_parse(text):
+def _python_parse(text):
     if text is None:
         return 0.0
     t = text.strip()
@@ -48,7 +48,7 @@ def test_parse_confidence_against_python(spark):
              "0.6", "0.59995", "1d", "0x10", "1e400", "abc", "+0.25", "0.33492460460908896"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", numeric.parse_confidence(F.col("t")).alias("c")).collect()
-    bad = [(r.t, r.c, _reference_parse(r.t)) for r in got if r.c != _reference_parse(r.t)]
+    bad = [(r.t, r.c, _python_parse(r.t)) for r in got if r.c != _python_parse(r.t)]
     assert not bad, bad
 
 
