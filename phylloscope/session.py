@@ -23,13 +23,35 @@ SESSION_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tables of many terabytes).
+# Shuffles start wide and adaptive execution merges small partitions towards the
+# advisory size, so one setting serves both small and very large stages; skewed
+# join partitions are split; scans read splits of about 256 MB; joins broadcast
+# only sides measured below 64 MB at run time.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "phylloscope",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session configured the way the library expects."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or fetch a session configured the way the library expects.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`; ``extra`` settings win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    settings = {**SESSION_CONF, **(CLUSTER_CONF if cluster else {}),
+                "spark.ui.enabled": "false", **(extra or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     configure(spark)
