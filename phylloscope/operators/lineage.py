@@ -155,6 +155,25 @@ def error_records(batch: DataFrame, clock: dt.datetime | Column | None = None) -
                     clock_column(clock).alias("created_at")))
 
 
+def move_error_records(batch: DataFrame, routed: DataFrame, first_error_id: int,
+                       clock: dt.datetime | Column | None = None) -> DataFrame:
+    """``errors`` rows with stage ``move`` for every routing step that failed.
+
+    A file that already failed validation and then fails to move logs a
+    second error.  Ids continue from ``first_error_id`` in path order.
+    """
+    failed = (routed.where(~F.col("success")).select("file_id", "step", "error")
+              .join(batch.select("file_id", "path", "run_id", "filename"), "file_id"))
+    numbered = sequence_numbers(failed.withColumn("_k", F.concat_ws("\u0000", "path", "step")),
+                                "_k", {"n": F.lit(True)})
+    return (failed.withColumn("_k", F.concat_ws("\u0000", "path", "step"))
+            .join(numbered, "_k")
+            .select((F.col("n") + F.lit(first_error_id - 1)).alias("error_id"), "run_id",
+                    "filename", F.lit("move").alias("stage"),
+                    F.col("error").alias("error_message"),
+                    clock_column(clock).alias("created_at")))
+
+
 def review_reason(confidence: Column, threshold: float) -> Column:
     """Flag reason such as 'low confidence (0.5700 < 0.6000)'."""
     return F.format_string("low confidence (%.4f < %.4f)", confidence, F.lit(float(threshold)))

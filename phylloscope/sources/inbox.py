@@ -121,3 +121,42 @@ def list_directories(spark: SparkSession, directories: Iterable[str],
             yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
     return dirs.mapInPandas(list_batch, schema)
+
+
+def from_binary_files(files: DataFrame) -> DataFrame:
+    """An inbox listing from Spark's ``binaryFile`` source (batch or stream).
+
+    ``binaryFile`` lists files only, so ``inbox_dir`` is each file's parent
+    folder and ``is_dir`` is false.  The source skips empty files and names
+    starting with '_' or '.', and a ``key=value`` subfolder switches on
+    partition discovery; an executor-side listing (:func:`list_directories`)
+    sees every entry.  ``path`` keeps the source's URI form.
+    """
+    parent = F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
+    return files.select(
+        F.col("path"), parent.alias("inbox_dir"), F.lit(False).alias("is_dir"),
+        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"),
+        F.col("content"))
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_binary_inbox(spark: SparkSession, directory: str) -> DataFrame:
+    """The files directly inside ``directory`` through ``binaryFile``, as an inbox listing."""
+    files = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+             .option("recursiveFileLookup", "false").load(directory))
+    return from_binary_files(files)
+
+
+def stream_binary_inbox(spark: SparkSession, directory: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files arriving in ``directory`` as a stream, each taken once, as an inbox listing.
+
+    Suited to files that arrive complete (written elsewhere and moved in);
+    files still being written are better watched through observations.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return from_binary_files(reader.load(directory))

@@ -62,3 +62,31 @@ def test_pluggable_pandas_model_stamps_version_and_keeps_failures(spark):
     assert out["ab.jpg"].model_version == "toy-1.0" and out["ab.jpg"].error is None
     assert out["x.jpg"].error is not None and out["x.jpg"].predicted_class is None
     assert I.load_model(enabled=False).version == "stub-fallback-v1"
+
+
+def test_binary_file_source_as_inbox(spark, scratch):
+    d = f"{scratch}/bin"
+    _write(f"{d}/a.jpg", jpeg(3, 3))
+    _write(f"{d}/b.png", png(2, 2))
+    _write(f"{d}/_skipped.jpg", jpeg(1, 1))
+    listing = X.read_binary_inbox(spark, d)
+    names = sorted(r.filename for r in X.discover_files(listing).collect())
+    assert names == ["a.jpg", "b.png"]
+    meta = {r.filename: (r.width, r.format) for r in I.image_metadata(listing).collect()}
+    assert meta == {"a.jpg": (3, "JPEG"), "b.png": (2, "PNG")}
+
+
+def test_move_errors_continue_error_ids(spark):
+    from phylloscope.operators import lineage as L
+    batch = spark.createDataFrame([(1, "/i/a.jpg", "r", "a.jpg"), (2, "/i/b.jpg", "r", "b.jpg")],
+                                  "file_id long, path string, run_id string, filename string")
+    routed = spark.createDataFrame(
+        [("/i/a.jpg", 1, "move", "processed/a.jpg", "x", False, "OSError: disk full"),
+         ("/i/b.jpg", 2, "move", "processed/b.jpg", "y", True, None),
+         ("/i/a.jpg", 1, "review_copy", "review/r/a.jpg", "z", False, "OSError: denied")],
+        "path string, file_id long, step string, destination string, target string, "
+        "success boolean, error string")
+    rows = sorted((r.error_id, r.filename, r.stage, r.error_message)
+                  for r in L.move_error_records(batch, routed, 41).collect())
+    assert rows == [(41, "a.jpg", "move", "OSError: disk full"),
+                    (42, "a.jpg", "move", "OSError: denied")]
