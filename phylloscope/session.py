@@ -114,7 +114,13 @@ def ship_package(spark: SparkSession) -> None:
         return
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles").removeprefix("file:")
+    shared = work_dir(spark)
+    if "://" in shared and not shared.startswith("file:"):
+        # addPyFile uploads from the driver, so the archive only has to exist
+        # where the driver runs; executors fetch it from Spark, not from disk.
+        target = tempfile.mkdtemp(prefix="phylloscope-pyfiles-")
+    else:
+        target = fresh_dir(spark, "pyfiles").removeprefix("file:")
     archive = os.path.join(target, "phylloscope.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
