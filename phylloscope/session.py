@@ -142,6 +142,7 @@ def materialize(df):
     checkpoint files, which survive the loss of any executor.
     """
     from pyspark import StorageLevel
+    work_dir(df.sparkSession)  # makes sure the checkpoint folder is set
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = kept.checkpoint(eager=True)
     kept.unpersist()
