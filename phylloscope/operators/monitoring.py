@@ -66,3 +66,31 @@ def file_rescore_gaps(predictions: DataFrame) -> DataFrame:
                      / F.lit(3_600_000_000.0)).alias("hours_between"),
                     ((F.col("_classes") + F.when(F.col("_null_classes") > 0, 1).otherwise(0))
                      > 1).alias("class_changed")))
+
+
+def inbox_backlog(candidates: DataFrame, files: DataFrame) -> DataFrame:
+    """Supported inbox files not yet recorded in ``files`` (by path), per inbox directory.
+
+    An anti join on the path, then one aggregate per directory: the number
+    of waiting files, their bytes and the oldest modification time.
+    """
+    recorded = files.select(F.col("original_path").alias("path")).where(F.col("path").isNotNull())
+    waiting = candidates.join(recorded, "path", "left_anti")
+    return (waiting.groupBy("inbox_dir")
+            .agg(F.count(F.lit(1)).alias("waiting_files"),
+                 F.sum("size_bytes").alias("waiting_bytes"),
+                 F.min("modified_at").alias("oldest_modified_at")))
+
+
+def daily_run_activity(runs: DataFrame) -> DataFrame:
+    """Per UTC day of run start: runs started, files they recorded, open runs and mean duration.
+
+    Duration is in seconds over finished runs only; NULL when none finished.
+    """
+    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return (runs.where(F.col("started_at").isNotNull())
+            .groupBy(F.to_date("started_at").alias("run_date"))
+            .agg(F.count(F.lit(1)).alias("runs_started"),
+                 F.coalesce(F.sum("total_files"), F.lit(0)).cast("long").alias("files_recorded"),
+                 F.count_if(F.col("finished_at").isNull()).alias("open_runs"),
+                 F.avg(seconds).alias("mean_duration_seconds")))

@@ -159,3 +159,9 @@ def class_drift_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_rescore_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     from phylloscope.operators.monitoring import file_rescore_gaps as gaps
     return gaps(_predictions(spark, tables_dir, None))
+
+
+def daily_run_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from phylloscope.operators.monitoring import daily_run_activity as activity
+    (runs,) = _read(spark, tables_dir, "runs")
+    return activity(runs)

@@ -75,3 +75,10 @@ def flag_for_review(spark: SparkSession, tables_dir: str,
 def predict_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     (listing,) = _read(spark, tables_dir, "inbox_files")
     return I.predict_images(listing)
+
+
+def inbox_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox files waiting to be recorded, per inbox directory."""
+    from phylloscope.operators.monitoring import inbox_backlog as backlog
+    listing, files = _read(spark, tables_dir, "inbox_files", "files")
+    return backlog(X.discover_files(listing), files)

@@ -59,6 +59,8 @@ JOBS = {
     "review_backlog_age": review.review_backlog_age,
     "class_drift_weekly": analytics.class_drift_weekly,
     "file_rescore_gaps": analytics.file_rescore_gaps,
+    "inbox_backlog": inbox.inbox_backlog,
+    "daily_run_activity": analytics.daily_run_activity,
 }
 
 # Columns a query stamps with the job's clock, left out of the comparison.
