@@ -37,10 +37,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     """A table folder's table read as a file stream with its declared schema.
 
     File streams list a directory, so the table's files are picked out of the
-    folder by name.  New files that match are taken in as they arrive.
+    folder by name: ``<table>.parquet`` and files appended later as
+    ``<table>-<anything>.parquet``, each taken in once as it arrives.
     """
     reader = (spark.readStream.schema(schemas.ALL_TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(tables_dir)

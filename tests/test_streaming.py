@@ -60,7 +60,7 @@ def test_watch_restart_neither_repeats_nor_loses(spark, sf001, scratch):
     obs = spark.read.parquet(os.path.join(sf001, "file_observations.parquet"))
     expected = stability.once_per_path(stability.stable_files(obs)).where(
         W.supported_path(F.col("path")))
-    assert {r.path for r in first} == {r.path for r in expected.collect()}
+    assert {tuple(r)[:4] for r in first} == {tuple(r) for r in expected.collect()}
     assert len({r.path for r in first}) == len(first)
 
 
@@ -76,3 +76,54 @@ def test_stream_inbox_restart(spark, sf001, scratch):
     a = jobs.stream_inbox(spark, sf001, base=base).count()
     b = jobs.stream_inbox(spark, sf001, base=base).count()
     assert a == b > 0
+
+
+def _write_part(df, folder: str, name: str) -> None:
+    """Write a frame as one Parquet file called ``name`` inside ``folder``."""
+    staging = f"{folder}/.staging-{name}"
+    df.coalesce(1).write.parquet(staging)
+    part = [f for f in os.listdir(staging) if f.startswith("part-")][0]
+    os.replace(f"{staging}/{part}", f"{folder}/{name}")
+
+
+def test_daily_counts_take_late_rows_and_replays_once(spark, sf001, scratch):
+    preds = spark.read.schema(schemas.PREDICTIONS).parquet(
+        os.path.join(sf001, "predictions.parquet"))
+    data = f"{scratch}/tables"
+    os.makedirs(data)
+    early = preds.where(F.col("prediction_id") % 2 == 0)
+    # The second file replays some rows of the first and brings the rest, late.
+    late = preds.where(F.col("prediction_id") % 2 == 1).unionByName(
+        early.where(F.col("prediction_id") % 6 == 0))
+    _write_part(early, data, "predictions.parquet")
+    base = f"{scratch}/counts"
+    jobs.stream_daily_class_counts(spark, data, base=base)
+    _write_part(late, data, "predictions-2.parquet")
+    got = Counter(map(tuple, jobs.stream_daily_class_counts(spark, data, base=base).collect()))
+    want = Counter(map(tuple, preds.where(F.col("processed_at").isNotNull())
+                       .groupBy(F.to_date("processed_at").alias("d"), "predicted_class")
+                       .agg(F.count_distinct("prediction_id")).collect()))
+    assert got == want
+
+
+def test_watch_hands_each_path_to_one_batch_across_files(spark, sf001, scratch):
+    obs = spark.read.schema(schemas.FILE_OBSERVATIONS).parquet(
+        os.path.join(sf001, "file_observations.parquet"))
+    cut = obs.agg(F.expr("percentile_approx(unix_micros(observed_at), 0.5)")).first()[0]
+    data = f"{scratch}/tables"
+    os.makedirs(data)
+    first = obs.where(F.unix_micros("observed_at") <= cut)
+    second = obs.where(F.unix_micros("observed_at") > cut)
+    _write_part(first, data, "file_observations.parquet")
+    for name in ("inbox_files", "files", "predictions", "errors", "review_flags"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), data)
+    base = f"{scratch}/watch"
+    jobs.watch_inbox_stream(spark, data, base=base, run_batches=False)
+    _write_part(second, data, "file_observations-2.parquet")
+    rows = jobs.watch_inbox_stream(spark, data, base=base, run_batches=False).collect()
+    assert len({r.path for r in rows}) == len(rows)
+    assert len({r.batch_id for r in rows}) >= 2
+    # Split by time, no row is late across files, so the stream equals its batch twin.
+    twin = stability.once_per_path(stability.stable_files(obs)).where(
+        W.supported_path(F.col("path")))
+    assert {tuple(r)[:4] for r in rows} == {tuple(r) for r in twin.collect()}
