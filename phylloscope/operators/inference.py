@@ -8,10 +8,11 @@ cross a shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,6 +126,42 @@ class Model:
 
 STUB_MODEL = Model(schemas.STUB_MODEL_VERSION, lambda df: classify.stub_predict(F.col("filename")))
 
+RAW_PREDICTION_TYPE = ("predicted_class string, confidence string, source_type string, "
+                       "notes string, error string")
+
+
+def pandas_model(version: str, loader: Callable[[], Callable[[pd.Series], pd.DataFrame]],
+                 input_col: str = "content") -> Model:
+    """A model run in Python workers, loaded once per task.
+
+    ``loader()`` is called once in each task and returns ``predict``, which
+    maps a batch (a pandas Series of ``input_col`` values) to a frame with
+    ``predicted_class``, ``confidence``, ``source_type`` and ``notes``.  When
+    a batch fails, its rows are predicted one by one, so a bad row yields an
+    ``error`` text instead of failing the job.
+    """
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        predict = loader()
+        fields = ["predicted_class", "confidence", "source_type", "notes"]
+        for batch in batches:
+            try:
+                out = predict(batch).reindex(columns=fields)
+                out["error"] = None
+            except Exception:
+                rows = []
+                for value in batch:
+                    try:
+                        one = predict(pd.Series([value])).reindex(columns=fields).iloc[0]
+                        rows.append([*one.tolist(), None])
+                    except Exception as exc:
+                        rows.append([None, None, None, None, f"{type(exc).__name__}: {exc}"])
+                out = pd.DataFrame(rows, columns=[*fields, "error"])
+            out["confidence"] = out["confidence"].map(lambda v: None if v is None else str(v))
+            yield out.astype(object).where(out.notna(), None)
+
+    udf = F.pandas_udf(run, RAW_PREDICTION_TYPE)
+    return Model(version, lambda df: udf(F.col(input_col)))
+
 
 def load_model(enabled: bool = True, model: Model | None = None) -> Model:
     """The supplied model, else the stub; a disabled stub keeps its rules under the fallback version."""
@@ -141,10 +178,22 @@ def score_with_model(images_df: DataFrame, model: Model = STUB_MODEL) -> DataFra
     A failing prediction of one row is data: its ``error`` column holds the
     reason and its prediction fields are NULL.
     """
-    predicted = _with_prediction(images_df, model.predict(images_df))
-    error = F.when(predicted["predicted_class"].isNull() & predicted["confidence"].isNull(),
-                   F.lit("model returned no prediction"))
-    return predicted.withColumn("model_version", F.lit(model.version)).withColumn("error", error)
+    struct = model.predict(images_df)
+    predicted = (images_df.withColumn("_p", struct)
+                 .select(*images_df.columns,
+                         *[F.col(f"_p.{f}").alias(f) for f in classify.RESULT_FIELDS],
+                         *([F.col("_p.error").alias("_model_error")]
+                           if _has_error(images_df, struct)
+                           else [F.lit(None).cast("string").alias("_model_error")])))
+    missing = predicted["predicted_class"].isNull() & predicted["confidence"].isNull()
+    error = F.coalesce(F.col("_model_error"),
+                       F.when(missing, F.lit("model returned no prediction")))
+    return (predicted.withColumn("model_version", F.lit(model.version))
+            .withColumn("error", error).drop("_model_error"))
+
+
+def _has_error(df: DataFrame, struct: Column) -> bool:
+    return "error" in df.select(struct.alias("_p")).schema["_p"].dataType.fieldNames()
 
 
 def normalize_columns(confidence: Column, threshold: float = schemas.DEFAULT_THRESHOLD

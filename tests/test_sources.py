@@ -90,3 +90,24 @@ def test_move_errors_continue_error_ids(spark):
                   for r in L.move_error_records(batch, routed, 41).collect())
     assert rows == [(41, "a.jpg", "move", "OSError: disk full"),
                     (42, "a.jpg", "move", "OSError: denied")]
+
+
+def test_pandas_model_loads_once_per_task_and_isolates_bad_rows(spark):
+    def loader():
+        # A made-up model for the test: the class is the file's first byte, empty files fail.
+        def predict(batch: pd.Series) -> pd.DataFrame:
+            if any(len(b) == 0 for b in batch):
+                raise ValueError("empty image")
+            return pd.DataFrame({"predicted_class": [f"c{b[0]}" for b in batch],
+                                 "confidence": [0.75] * len(batch),
+                                 "source_type": ["model"] * len(batch),
+                                 "notes": [""] * len(batch)})
+        return predict
+
+    model = I.pandas_model("toy-2", loader)
+    images = spark.createDataFrame([("a", bytearray(b"\x01")), ("b", bytearray(b"")),
+                                    ("c", bytearray(b"\x07"))], "filename string, content binary")
+    out = {r.filename: r for r in I.score_with_model(images.coalesce(1), model).collect()}
+    assert (out["a"].predicted_class, out["a"].confidence, out["a"].error) == ("c1", "0.75", None)
+    assert out["b"].predicted_class is None and "empty image" in out["b"].error
+    assert out["c"].predicted_class == "c7" and out["c"].model_version == "toy-2"
