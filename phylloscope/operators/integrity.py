@@ -85,8 +85,9 @@ def missing_parents(tables: Mapping[str, DataFrame], table: str) -> Iterable[Dat
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child != table:
             continue
+        # An anti join never repeats left rows, so parent keys need no de-duplication.
         keys = tables[parent].select(F.col(parent_column).alias(column)).where(
-            F.col(column).isNotNull()).distinct()
+            F.col(column).isNotNull())
         orphans = (tables[child].where(F.col(column).isNotNull())
                    .join(keys, column, "left_anti"))
         yield _violations(orphans, child, "missing_parent", column)
@@ -120,7 +121,7 @@ def purge_runs(tables: Mapping[str, DataFrame], run_ids: DataFrame | None = None
         run_ids = runs.where(F.col("finished_at").isNull()).select("run_id")
     doomed = run_ids.select("run_id").where(F.col("run_id").isNotNull()).distinct()
     kept: dict[str, DataFrame] = {}
-    removed_files = tables["files"].join(doomed, "run_id", "left_semi").select("file_id").distinct()
+    removed_files = tables["files"].join(doomed, "run_id", "left_semi").select("file_id")
     for name, df in tables.items():
         survivors = df.join(doomed, "run_id", "left_anti")
         if name in ("predictions", "review_flags"):
