@@ -129,7 +129,10 @@ def test_run_batch_records_and_replays(spark, scratch):
     assert files["/in/gone.png"].file_size_bytes is None
     assert files["/in/broken.jpg"].status == "validation_failed"
     first_ids = sorted(r.file_id for r in tables["files"].collect())
-    batch.run_batch(listing, store, run_id="run-fixed", clock=CLOCK)
+    moves = {r.path: r.destination for r in plan.collect() if r.step == "move"}
+    assert moves["/in/healthy_leaf.jpg"] == "processed/healthy_leaf.jpg"
+    _run2, plan2 = batch.run_batch(listing, store, run_id="run-fixed", clock=CLOCK)
+    assert {r.path: r.destination for r in plan2.collect() if r.step == "move"} == moves
     again = store_sink.read_store_tables(spark, store)
     assert {n: df.count() for n, df in again.items()} == counts
     assert sorted(r.file_id for r in again["files"].collect()) == first_ids
