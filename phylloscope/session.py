@@ -98,7 +98,8 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-_SHIPPED_KEY = "phylloscope.shipped"
+# Spark applications (by id) that already received the package archive.
+_SHIPPED_APPS: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -110,7 +111,7 @@ def ship_package(spark: SparkSession) -> None:
     same as ``--py-files`` at submit time.
     """
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_KEY) == "1" or spark.conf.get(_SHIPPED_KEY, "0") == "1":
+    if sc.applicationId in _SHIPPED_APPS:
         return
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -129,7 +130,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    spark.conf.set(_SHIPPED_KEY, "1")
+    _SHIPPED_APPS.add(sc.applicationId)
 
 
 def materialize(df):
