@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from phylloscope import schemas
 from phylloscope.functions import paths
@@ -75,52 +76,71 @@ def select_paths(requested: DataFrame, candidates: DataFrame,
     return first.join(numbered, key).select("path", "position")
 
 
+def _filesystem(uri: str):
+    """The ``pyarrow`` filesystem of a path or URI and the path inside it."""
+    from pyarrow import fs as pafs
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri
+
+
 def list_directories(spark: SparkSession, directories: Iterable[str],
                      with_content: bool = False) -> DataFrame:
     """List directories on the executors into an inbox listing.
 
-    Each directory becomes one task that lists its direct entries with
-    ``pyarrow.fs`` (hidden and empty files included; a missing directory
-    gives no rows) and, if asked, reads each file's bytes.  Unreadable files
-    get NULL content.
+    Each directory is listed by one task with ``pyarrow.fs`` (hidden and
+    empty files included; a missing directory gives no rows).  File bytes,
+    when asked for, are read in a second step spread over tasks by path, so
+    a directory holding a large share of the files is not read by one task.
+    Unreadable files get NULL content.
     """
     schema = schemas.INBOX_FILES
+    meta = T.StructType([f for f in schema.fields if f.name != "content"])
     dirs = spark.createDataFrame([(d,) for d in directories], "inbox_dir string")
-    dirs = dirs.repartition(max(1, dirs.rdd.getNumPartitions()), "inbox_dir")
+    dirs = dirs.repartition(max(1, dirs.count()), "inbox_dir")
 
     def list_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
         for pdf in batches:
             rows = []
             for directory in pdf["inbox_dir"]:
-                filesystem, root = pafs.FileSystem.from_uri(directory) if "://" in directory \
-                    else (pafs.LocalFileSystem(), directory)
+                filesystem, root = _filesystem(directory)
                 try:
                     infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=False))
                 except (FileNotFoundError, NotADirectoryError):
                     continue
                 for info in infos:
-                    is_dir = info.type == pafs.FileType.Directory
-                    content = None
-                    if with_content and not is_dir:
-                        try:
-                            with filesystem.open_input_stream(info.path) as handle:
-                                content = handle.read()
-                        except OSError:
-                            content = None
                     rows.append({
                         "path": f"{directory.rstrip('/')}/{info.base_name}",
                         "inbox_dir": directory.rstrip("/"),
-                        "is_dir": is_dir,
+                        "is_dir": info.type == pafs.FileType.Directory,
                         "size_bytes": int(info.size or 0),
                         # Spark timestamps hold microseconds.
                         "modified_at": pd.Timestamp((info.mtime_ns or 0) // 1000, unit="us",
                                                     tz="UTC"),
-                        "content": content,
                     })
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+            yield pd.DataFrame(rows, columns=meta.names)
 
-    return dirs.mapInPandas(list_batch, schema)
+    listing = dirs.mapInPandas(list_batch, meta)
+    if not with_content:
+        return listing.withColumn("content", F.lit(None).cast("binary"))
+
+    def read_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            contents = []
+            for path, is_dir in zip(pdf["path"], pdf["is_dir"]):
+                data = None
+                if not is_dir:
+                    filesystem, local = _filesystem(path)
+                    try:
+                        with filesystem.open_input_stream(local) as handle:
+                            data = handle.read()
+                    except OSError:
+                        data = None
+                contents.append(data)
+            yield pdf.assign(content=contents)
+
+    return listing.repartition("path").mapInPandas(read_batch, schema)
 
 
 def from_binary_files(files: DataFrame) -> DataFrame:
