@@ -35,7 +35,8 @@ def clock_column(clock: dt.datetime | Column | None) -> Column:
 
 
 def check_entries(listing: DataFrame,
-                  suffixes: Sequence[str] = schemas.DEFAULT_SUFFIXES) -> DataFrame:
+                  suffixes: Sequence[str] = schemas.DEFAULT_SUFFIXES,
+                  keep_content: bool = False) -> DataFrame:
     """Direct inbox entries (repeats kept) with header facts and the first failing check.
 
     Checks in order: content missing, unsupported suffix, not a valid PNG or
@@ -56,7 +57,8 @@ def check_entries(listing: DataFrame,
                     F.col("_header.format").alias("format"),
                     F.col("_header.width").alias("width"),
                     F.col("_header.height").alias("height"),
-                    F.col("_header.mode").alias("mode")))
+                    F.col("_header.mode").alias("mode"),
+                    *(["content"] if keep_content else [])))
 
 
 def validate_images(listing: DataFrame,
@@ -87,6 +89,21 @@ def image_metadata(listing: DataFrame,
                     "mode"))
 
 
+def scored_candidates(listing: DataFrame, suffixes: Sequence[str] = schemas.DEFAULT_SUFFIXES,
+                      model: "Model | None" = None) -> DataFrame:
+    """Inbox candidates once each, with validity, header facts and the model's raw output.
+
+    The model sees the listing rows while they still carry their bytes, and
+    only valid images get them (others pass NULL); repeated listing rows are
+    removed after scoring, once the bytes are dropped, so no file's bytes
+    cross a shuffle.
+    """
+    entries = (check_entries(listing, suffixes, keep_content=True)
+               .where(F.col("is_supported")).drop("is_supported")
+               .withColumn("content", F.when(F.col("is_valid"), F.col("content"))))
+    return score_with_model(entries, model or STUB_MODEL).drop("content").distinct()
+
+
 def _with_prediction(df: DataFrame, prediction: Column) -> DataFrame:
     return (df.withColumn("_p", prediction)
             .select(*df.columns, *[F.col(f"_p.{f}").alias(f) for f in classify.RESULT_FIELDS]))
@@ -143,23 +160,36 @@ def pandas_model(version: str, loader: Callable[[], Callable[[pd.Series], pd.Dat
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         predict = loader()
         fields = ["predicted_class", "confidence", "source_type", "notes"]
-        for batch in batches:
+
+        def score(values: pd.Series) -> pd.DataFrame:
             try:
-                out = predict(batch).reindex(columns=fields)
+                out = predict(values).reindex(columns=fields)
                 out["error"] = None
+                return out
             except Exception:
                 rows = []
-                for value in batch:
+                for value in values:
                     try:
                         one = predict(pd.Series([value])).reindex(columns=fields).iloc[0]
                         rows.append([*one.tolist(), None])
                     except Exception as exc:
                         rows.append([None, None, None, None, f"{type(exc).__name__}: {exc}"])
-                out = pd.DataFrame(rows, columns=[*fields, "error"])
-            out["confidence"] = out["confidence"].map(lambda v: None if v is None else str(v))
+                return pd.DataFrame(rows, columns=[*fields, "error"])
+
+        for batch in batches:
+            present = batch.notna().to_numpy()
+            out = pd.DataFrame(None, index=range(len(batch)), columns=[*fields, "error"],
+                               dtype=object)
+            if present.any():
+                scored = score(batch[present].reset_index(drop=True))
+                out.loc[present, :] = scored[[*fields, "error"]].to_numpy(dtype=object)
+            out["confidence"] = out["confidence"].map(
+                lambda v: None if v is None or v != v else str(v))
             yield out.astype(object).where(out.notna(), None)
 
-    udf = F.pandas_udf(run, RAW_PREDICTION_TYPE)
+    # Non-deterministic only so that the optimizer never copies the call into
+    # a pushed-down filter: each image is scored once.
+    udf = F.pandas_udf(run, RAW_PREDICTION_TYPE).asNondeterministic()
     return Model(version, lambda df: udf(F.col(input_col)))
 
 
@@ -229,8 +259,7 @@ def predict_images(listing: DataFrame, threshold: float = schemas.DEFAULT_THRESH
                    clock: dt.datetime | Column | None = None,
                    model: Model = STUB_MODEL) -> DataFrame:
     """Validate, classify and normalise every valid inbox image, recording nothing."""
-    valid = checked_candidates(listing, suffixes).where(F.col("is_valid"))
-    scored = score_with_model(valid, model)
+    scored = scored_candidates(listing, suffixes, model).where(F.col("is_valid"))
     conf = numeric.clamp_round4(scored["confidence"].cast("double"))
     return scored.select(
         "path", "filename",

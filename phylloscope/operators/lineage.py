@@ -17,8 +17,8 @@ from phylloscope import schemas
 from phylloscope.functions import numeric, paths
 from phylloscope.functions.ordering import sequence_numbers
 from phylloscope.session import materialize
-from phylloscope.operators.inference import (STUB_MODEL, Model, checked_candidates,
-                                             clock_column, score_with_model)
+from phylloscope.operators.inference import (STUB_MODEL, Model, clock_column,
+                                             scored_candidates)
 
 PROCESSED = "processed"
 FAILED = "failed"
@@ -31,8 +31,7 @@ def run_outcomes(listing: DataFrame, threshold: float = schemas.DEFAULT_THRESHOL
                  suffixes: Sequence[str] = schemas.DEFAULT_SUFFIXES,
                  model: Model = STUB_MODEL) -> DataFrame:
     """One row per inbox candidate: validity, prediction, failing stage and review flag."""
-    candidates = checked_candidates(listing, suffixes)
-    scored = score_with_model(candidates, model)
+    scored = scored_candidates(listing, suffixes, model)
     valid = F.col("is_valid")
     predicted = valid & F.col("error").isNull()
     conf = numeric.clamp_round4(F.col("confidence").cast("double"))

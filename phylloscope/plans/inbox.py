@@ -48,8 +48,8 @@ def score_with_model(spark: SparkSession, tables_dir: str,
                      model: I.Model = I.STUB_MODEL) -> DataFrame:
     """Raw predictions of a model for every valid inbox image, stamped with its version."""
     (listing,) = _read(spark, tables_dir, "inbox_files")
-    valid = I.checked_candidates(listing).where(F.col("is_valid"))
-    return I.score_with_model(valid, model).select(
+    valid = I.scored_candidates(listing, model=model).where(F.col("is_valid"))
+    return valid.select(
         "path", "filename", "model_version", "predicted_class", "confidence", "source_type",
         "notes", "error")
 

@@ -111,3 +111,26 @@ def test_pandas_model_loads_once_per_task_and_isolates_bad_rows(spark):
     assert (out["a"].predicted_class, out["a"].confidence, out["a"].error) == ("c1", "0.75", None)
     assert out["b"].predicted_class is None and "empty image" in out["b"].error
     assert out["c"].predicted_class == "c7" and out["c"].model_version == "toy-2"
+
+
+def test_content_model_scores_every_valid_inbox_image(spark, sf0001):
+    from phylloscope.sources.tables import read_table
+
+    def loader():
+        # A made-up model for the test: the class names the file's first byte.
+        def predict(batch: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame({"predicted_class": [f"byte_{b[0]}" for b in batch],
+                                 "confidence": ["0.42"] * len(batch),
+                                 "source_type": ["model"] * len(batch),
+                                 "notes": [""] * len(batch)})
+        return predict
+
+    listing = read_table(spark, sf0001, "inbox_files")
+    model = I.pandas_model("bytes-1", loader)
+    predicted = {r.path: r for r in I.predict_images(listing, model=model).collect()}
+    meta = {r.path: r.format for r in I.image_metadata(listing).collect()}
+    assert set(predicted) == set(meta)
+    for path, fmt in meta.items():
+        r = predicted[path]
+        assert r.predicted_class == ("byte_137" if fmt == "PNG" else "byte_255")
+        assert r.confidence == 0.42 and r.is_low_confidence and r.model_version == "bytes-1"
