@@ -81,3 +81,23 @@ def test_report_bundle_for_latest_run(spark, sf001, scratch):
         doc = json.loads(handle.read())
     latest = reports.latest_run_id(read_lineage(spark, sf001)["runs"]).first().run_id
     assert doc["run_id"] == latest
+
+
+def test_export_run_results(spark, sf0001, scratch):
+    from phylloscope.plans import batch
+    from phylloscope.sources.tables import read_table
+    listing = read_table(spark, sf0001, "inbox_files")
+    run = batch.prepare_run(listing, run_id="run-export")
+    manifest = {r.artifact: r.path for r in batch.export_run_results(run, scratch).collect()}
+    assert set(manifest) == {"results_csv", "results_json", "summary_json"}
+    folder = f"{scratch}/predictions/run-export"
+    assert all(p.startswith(folder) for p in manifest.values())
+    results = spark.read.option("header", True).csv(manifest["results_csv"])
+    assert results.columns == sorted(results.columns)
+    assert results.count() == run.batch.count()
+    assert spark.read.json(manifest["results_json"]).count() == run.batch.count()
+    (summary,) = [json.loads(r.value) for r in spark.read.text(manifest["summary_json"]).collect()]
+    assert summary["run_id"] == "run-export"
+    assert summary["total_files"] == run.batch.count()
+    assert summary["input_dirs"] == sorted(summary["input_dirs"]) and summary["input_dirs"]
+    assert summary["results_csv"] == manifest["results_csv"]
