@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phylloscope.llm import quality_rules as rules
-from phylloscope.llm import bpe, sharding
+from phylloscope.llm import bpe, decontaminate, quality_model, secrets, sharding, similarity, toxicity
 from phylloscope.session import configure
 from phylloscope.sources.tables import table_path
 
@@ -43,3 +43,43 @@ def encode_documents(spark: SparkSession, tables_dir: str,
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.round_trip_digests(_read(spark, tables_dir, "documents"), bpe.read_vocabulary(path))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find passages of the benchmark's items in every document."""
+    found = decontaminate.contamination(_read(spark, tables_dir, "documents"),
+                                        _read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for quality, learning from ``labels.quality``."""
+    return quality_model.score_quality(_read(spark, tables_dir, "documents"),
+                                       _read(spark, tables_dir, "labels"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from ``labels.toxic``."""
+    return toxicity.score_toxicity(_read(spark, tables_dir, "documents"),
+                                   _read(spark, tables_dir, "labels"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find secrets in every document."""
+    found = secrets.find_secrets(_read(spark, tables_dir, "documents"))
+    # Spans come in order of start, then kind.
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), count("novel").alias("n_novel"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that are connected by links of at least 0.9 similarity."""
+    return similarity.similar_documents(_read(spark, tables_dir, "documents"))
