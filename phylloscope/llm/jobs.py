@@ -34,15 +34,18 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.quality_rules(_read(spark, tables_dir, "documents"))
 
 
-def encode_documents(spark: SparkSession, tables_dir: str,
-                     vocabulary_path: str | None = None) -> DataFrame:
+def vocabulary_path() -> str:
+    """``byte_bpe_50k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode it again and return digests of ids and text.
 
-    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that the
-    environment variable ``TOKENIZER_DIR`` names.
+    ``vocabulary`` is the path of a vocabulary file.
     """
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.round_trip_digests(_read(spark, tables_dir, "documents"), bpe.read_vocabulary(path))
+    return bpe.round_trip_digests(_read(spark, tables_dir, "documents"),
+                                  bpe.read_vocabulary(vocabulary or vocabulary_path()))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -190,6 +190,28 @@ def score(statistics_rows: DataFrame, model: QualityModel) -> DataFrame:
     return statistics_rows.select("_id", "_x").mapInArrow(run, f"_id {kind}, score double")
 
 
+def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+              label: str = "quality", folds: int = 4, held_out: int = 2, threshold: float = 0.7,
+              most: int = LEARNING_ROWS) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose score reaches ``threshold``.
+
+    Only labelled rows are read to learn, and rows are filtered where they are scored.
+    """
+    chosen = learning_rows(labels, key, label, folds, held_out, most)
+    # Ids and labels only, about ``most`` rows of them.
+    learning = documents.join(F.broadcast(chosen), documents[key] == chosen["_id"], "left_semi")
+    model = fit(text_statistics(learning, key, text), chosen)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(batch.schema.get_field_index(text))
+            for row, data, offsets in tokens.text_blocks(column):
+                good = model.score(statistics(data, offsets)) >= threshold
+                yield batch.slice(row, len(good)).filter(pa.array(good))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                   label: str = "quality", folds: int = 4, held_out: int = 2,
                   threshold: float = 0.7, most: int = LEARNING_ROWS) -> DataFrame:
