@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phylloscope.llm import quality_rules as rules
-from phylloscope.llm import bpe, decontaminate, quality_model, secrets, sharding, similarity, toxicity
-from phylloscope.session import configure
+from phylloscope.llm import bpe, decontaminate, quality_model, secrets, sharding, similarity, toxicity, warc
+from phylloscope.session import configure, fresh_dir
 from phylloscope.sources.tables import table_path
 
 
@@ -86,3 +86,13 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that are connected by links of at least 0.9 similarity."""
     return similarity.similar_documents(_read(spark, tables_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every page to WARC archives in ``folder`` and return what is read back from them."""
+    pages = _read(spark, tables_dir, "pages")
+    archives = warc.write_archives(pages, folder or fresh_dir(spark, "warc"))
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).cast("long")
+    return warc.read_archives(archives, payloads=False).where("kind != 'gap'").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+        F.col("kind").alias("record_type"), page("refers_to").alias("refers_to"))
