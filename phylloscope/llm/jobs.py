@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phylloscope.llm import quality_rules as rules
-from phylloscope.llm import bpe, decontaminate, quality_model, secrets, sharding, similarity, toxicity, warc
+from phylloscope.llm import bpe, decontaminate, quality_model, secrets, sharding, similarity, substrings, toxicity, warc
 from phylloscope.session import configure, fresh_dir
 from phylloscope.sources.tables import table_path
 
@@ -96,3 +96,8 @@ def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = Non
     return warc.read_archives(archives, payloads=False).where("kind != 'gap'").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
         F.col("kind").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the passages of every document that an earlier document has too."""
+    return substrings.without_repeats(_read(spark, tables_dir, "documents"), texts=False)
