@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from phylloscope.llm import tokens
 LENGTH = 50
 GRAM = 16
 BUCKET_BYTES = 16 << 20  # of text whose anchors are compared together
+SHARD_BYTES = 4 << 20  # of text for each shard; repeated text is usually a small part of it
 PIECE_BYTES = 4 << 20  # of text whose suffixes are sorted together
 
 _LOW = np.uint64(0xFFFFFF)
@@ -57,7 +59,11 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _packed(part: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.array([part[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+    """The stretches of an array between cuts, compressed, since they are shuffled."""
+    import zstandard
+    packer = zstandard.ZstdCompressor(level=1)
+    return pa.array([packer.compress(part[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])],
+                    pa.binary())
 
 
 def _dealt(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
@@ -69,10 +75,11 @@ def _dealt(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list[bytes]]]]:
     """Rows (without the first column) of each run of equal values in the first column."""
-    from itertools import groupby
+    import zstandard
+    unpack = zstandard.ZstdDecompressor().decompress
     rows = ([c.as_py() for c in row] for batch in batches for row in zip(*batch.columns))
     for key, group in groupby(rows, key=lambda r: r[0]):
-        yield key, (r[1:] for r in group)
+        yield key, ([unpack(c) for c in r[1:]] for r in group)
 
 
 def _anchors(rows: DataFrame, buckets: int) -> DataFrame:
@@ -192,20 +199,31 @@ def suffix_ranks(text: np.ndarray, room: np.ndarray) -> np.ndarray:
 
 
 class _Piece:
-    """Sorted different 50-byte strings of some runs, with the smallest document of each."""
+    """Sorted different 50-byte strings of some runs, with the smallest document of each.
+
+    Runs with equal text, as copies have them, are sorted once.
+    """
 
     def __init__(self, ids: np.ndarray, at: np.ndarray, sizes: np.ndarray, text: np.ndarray) -> None:
-        ends = np.cumsum(sizes)
-        room = np.repeat(ends, sizes) - np.arange(len(text))
+        heads = np.cumsum(sizes) - sizes
+        powers = np.multiply.accumulate(np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64))
+        value = _VALUE[text] * powers[np.arange(len(text)) - np.repeat(heads, sizes)]
+        _, one, self.same = np.unique(tokens.mix(np.add.reduceat(value, heads)),
+                                      return_index=True, return_inverse=True)
+        first_id = np.full(len(one), np.iinfo(np.int64).max)
+        np.minimum.at(first_id, self.same, ids)
+        long = sizes[one]
+        ends = np.cumsum(long)
+        self.text = text[np.repeat(heads[one] - ends + long, long) + np.arange(ends[-1])]
+        room = np.repeat(ends, long) - np.arange(len(self.text))
         place = np.flatnonzero(room >= LENGTH)
-        owner = np.repeat(np.arange(len(sizes)), sizes)[place]
-        self.ids = ids[owner]
-        self.at = at[owner] + place - (ends - sizes)[owner]
-        _, first, self.string = np.unique(suffix_ranks(text, room)[place], return_index=True,
+        _, first, self.string = np.unique(suffix_ranks(self.text, room)[place], return_index=True,
                                           return_inverse=True)
         self.least = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(self.least, self.string, self.ids)
-        self.text, self.first = text, place[first]
+        np.minimum.at(self.least, self.string, np.repeat(first_id, long - LENGTH + 1))
+        self.first = place[first]
+        self.begin = np.cumsum(long - LENGTH + 1) - (long - LENGTH + 1)
+        self.ids, self.at, self.count = ids, at, sizes - LENGTH + 1
 
     def strings(self) -> np.ndarray:
         rows = np.lib.stride_tricks.sliding_window_view(self.text, LENGTH)[self.first]
@@ -213,8 +231,11 @@ class _Piece:
 
     def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, first and last byte (exclusive) of runs of strings with a smaller document."""
-        late = np.flatnonzero(self.least[self.string] < self.ids)
-        ids, at = self.ids[late], self.at[late]
+        step = np.arange(self.count.sum()) - np.repeat(np.cumsum(self.count) - self.count, self.count)
+        ids = np.repeat(self.ids, self.count)
+        string = self.string[np.repeat(self.begin[self.same], self.count) + step]
+        late = np.flatnonzero(self.least[string] < ids)
+        ids, at = ids[late], (np.repeat(self.at, self.count) + step)[late]
         fresh = np.append(True, (ids[1:] != ids[:-1]) | (at[1:] != at[:-1] + 1))[:len(late)]
         first = np.flatnonzero(fresh)
         return ids[first], at[first], at[np.append(first[1:], len(at))[:len(first)] - 1] + LENGTH
@@ -271,10 +292,10 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     rows = documents.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    parts = 1 + total // BUCKET_BYTES
-    shared = _shared(_anchors(rows, parts)).groupBy("_id").agg(F.collect_list("at").alias("_at"))
+    shared = _shared(_anchors(rows, 1 + total // BUCKET_BYTES)).groupBy("_id").agg(F.collect_list("at").alias("_at"))
     packed = _compressed(rows)
-    spans = _repeats(_around(packed.join(shared, "_id").select("_id", "_packed", "_at"), parts))
+    spans = _repeats(_around(packed.join(shared, "_id").select("_id", "_packed", "_at"),
+                             1 + total // SHARD_BYTES))
     spans = spans.groupBy("_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -249,7 +249,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 if held:
                     yield pack()
 
-    return archives.select("path").repartition("path").mapInArrow(
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(
         run, "path string, first_byte long, last_byte long, kind string, record_id string, "
              "refers_to string, url string, payload_bytes long, payload_digest string, "
              "payload binary, reason string")
