@@ -25,10 +25,14 @@ def with_filename(df: DataFrame, files: DataFrame) -> DataFrame:
     return df.join(names, "file_id", "left")
 
 
+def unordered_details(predictions: DataFrame, files: DataFrame) -> DataFrame:
+    """Every prediction with its file's name."""
+    return with_filename(predictions, files).select(*DETAIL_COLUMNS)
+
+
 def prediction_details(predictions: DataFrame, files: DataFrame) -> DataFrame:
     """Every prediction with its file's name, newest first (NULL times last), then id descending."""
-    return (with_filename(predictions, files)
-            .select(*DETAIL_COLUMNS)
+    return (unordered_details(predictions, files)
             .orderBy(F.col("processed_at").desc_nulls_last(), F.col("prediction_id").desc()))
 
 

@@ -34,7 +34,8 @@ def review_backlog_age(review_flags: DataFrame) -> DataFrame:
 def class_drift_weekly(predictions: DataFrame) -> DataFrame:
     """Weekly share of each class per model version, next to the previous week's share.
 
-    Weeks start on Monday (UTC).  Repeated prediction rows count once.  The
+    Weeks start on Monday (UTC).  A class that was not predicted in the week
+    before has no previous share.  Repeated prediction rows count once.  The
     window runs over weekly totals, one row per version, class and week.
     """
     weekly = (predictions.where(F.col("processed_at").isNotNull())
@@ -45,7 +46,8 @@ def class_drift_weekly(predictions: DataFrame) -> DataFrame:
     totals = Window.partitionBy("model_version", "week")
     shares = weekly.withColumn("share", F.col("predictions") / F.sum("predictions").over(totals))
     previous = Window.partitionBy("model_version", "predicted_class").orderBy("week")
-    return (shares.withColumn("previous_share", F.lag("share").over(previous))
+    week_before = F.lag("week").over(previous) == F.date_sub("week", 7)
+    return (shares.withColumn("previous_share", F.when(week_before, F.lag("share").over(previous)))
             .withColumn("share_change", F.col("share") - F.col("previous_share"))
             .select("model_version", "week", "predicted_class", "predictions", "share",
                     "previous_share", "share_change"))

@@ -19,16 +19,17 @@ CLOSED_STATUSES = ("reviewed", "rejected")
 
 
 def recent_review_queue(review_flags: DataFrame, files: DataFrame, status: str = "pending",
-                        limit: int = 25, run_id: str | None = None) -> DataFrame:
+                        limit: int | None = 25, run_id: str | None = None) -> DataFrame:
     """The newest ``limit`` flags of one status (optionally one run) with their file names.
 
     The top-k runs before the join, so only ``limit`` flags meet ``files``.
+    Without a limit the whole queue is returned.
     """
     flags = review_flags.where(F.col("status") == F.lit(status))
     if run_id is not None:
         flags = flags.where(F.col("run_id") == F.lit(run_id))
     order = (F.col("created_at").desc_nulls_last(), F.col("review_id").desc())
-    top = flags.orderBy(*order).limit(limit)
+    top = flags if limit is None else flags.orderBy(*order).limit(limit)
     return (with_filename(top, files)
             .select("review_id", "run_id", "file_id", "filename", *FLAG_COLUMNS[3:])
             .orderBy(*order))

@@ -147,7 +147,7 @@ def search_predictions(spark: SparkSession, tables_dir: str, search_text: str =
 
 
 def format_for_display(spark: SparkSession, tables_dir: str) -> DataFrame:
-    details = B.prediction_details(*_read(spark, tables_dir, "predictions", "files"))
+    details = B.unordered_details(*_read(spark, tables_dir, "predictions", "files"))
     return B.format_for_display(details)
 
 

@@ -65,7 +65,7 @@ def export_report_bundle(spark: SparkSession, tables_dir: str, run_id: str | Non
         "disease_counts": A.disease_counts(run_preds),
         "confidence_by_class": A.confidence_by_class(run_preds),
         "predictions_over_time": A.predictions_over_time(run_preds),
-        "review_queue": V.recent_review_queue(flags, files, run_id=run_id),
+        "review_queue": V.recent_review_queue(flags, files, limit=None, run_id=run_id),
         "healthy_vs_diseased": A.healthy_vs_diseased(run_preds),
         "low_confidence_trend": A.low_confidence_trend(run_preds),
         "confidence_histogram": A.confidence_histogram(run_preds),

@@ -7,7 +7,9 @@ w AS (
 ), s AS (
   SELECT *, predictions::DOUBLE / SUM(predictions) OVER (PARTITION BY model_version, week) AS share FROM w
 )
-SELECT model_version, week, predicted_class, predictions, share,
-       LAG(share) OVER (PARTITION BY model_version, predicted_class ORDER BY week) AS previous_share,
-       share - LAG(share) OVER (PARTITION BY model_version, predicted_class ORDER BY week) AS share_change
-FROM s
+SELECT s.model_version, s.week, s.predicted_class, s.predictions, s.share,
+       p.share AS previous_share, s.share - p.share AS share_change
+FROM s LEFT JOIN s AS p
+  ON p.model_version IS NOT DISTINCT FROM s.model_version
+ AND p.predicted_class IS NOT DISTINCT FROM s.predicted_class
+ AND p.week = s.week - INTERVAL 7 DAY

@@ -50,7 +50,9 @@ def build_session(master: str | None = None, app_name: str = "phylloscope",
     if master:
         builder = builder.master(master)
     settings = {**SESSION_CONF, **(CLUSTER_CONF if cluster else {}),
-                "spark.ui.enabled": "false", **(extra or {})}
+                "spark.ui.enabled": "false",
+                # Checkpoint files go once nothing refers to their frame any more.
+                "spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(extra or {})}
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -38,13 +38,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
     File streams list a directory, so the table's files are picked out of the
     folder by name: ``<table>.parquet`` and files appended later as
-    ``<table>-<anything>.parquet``, each taken in once as it arrives.
+    ``<table>-<anything>.parquet``, each taken in once as it arrives.  If
+    ``<table>.parquet`` is itself a folder of part files, that folder is streamed.
     """
-    reader = (spark.readStream.schema(schemas.ALL_TABLES[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(schemas.ALL_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if filesystem.exists(path) and filesystem.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(tables_dir, name))
+    return (reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+            .parquet(tables_dir))
 
 
 def run_filter(df: DataFrame, run_id: str | None) -> DataFrame:

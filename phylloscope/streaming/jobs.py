@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from phylloscope.plans.analytics import _read
 from phylloscope.plans.batch import run_batch
@@ -43,6 +44,13 @@ def once_per_path(spark: SparkSession, tables_dir: str, done_table: str | None =
     return spark.read.parquet(done_path).select(*S.ONCE_COLUMNS)
 
 
+def _result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's result table; an empty one if no row ever arrived and nothing was written."""
+    if not C._exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_inbox(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Inbox files taken in as a stream, each supported path once, read back from the sink."""
     configure(spark)
@@ -54,7 +62,7 @@ def stream_inbox(spark: SparkSession, tables_dir: str, base: str | None = None)
              .option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start(f"{base}/intake"))
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/intake").select(*DISCOVERED_COLUMNS)
+    return _result(spark, f"{base}/intake", intake.schema).select(*DISCOVERED_COLUMNS)
 
 
 def _daily_counts(spark: SparkSession, tables_dir: str, table: str, id_col: str, time_col: str,
@@ -66,7 +74,7 @@ def _daily_counts(spark: SparkSession, tables_dir: str, table: str, id_col: str,
     query = C.start_daily_counts(counts, f"{base}/result", f"{base}/checkpoint", day_name,
                                  [day_name, group_col])
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/result").select(day_name, group_col, count_name)
+    return _result(spark, f"{base}/result", counts.schema).select(day_name, group_col, count_name)
 
 
 def stream_daily_class_counts(spark: SparkSession, tables_dir: str, base: str | None = None
@@ -107,5 +115,9 @@ def watch_inbox_stream(spark: SparkSession, tables_dir: str, base: str | None =
     query = W.watch_inbox(stream_table(spark, tables_dir, "file_observations"),
                           f"{base}/handed_off", f"{base}/checkpoint", on_ready)
     query.awaitTermination()
+    handed_off = T.StructType.fromDDL(
+        "path string, ready_at timestamp, size_bytes long, mtime_ns long, batch_id long")
+    if not C._exists(spark, f"{base}/handed_off"):
+        return spark.createDataFrame([], handed_off)
     return spark.read.parquet(f"{base}/handed_off").select(
         "path", "ready_at", "size_bytes", "mtime_ns", F.col("batch_id").cast("long"))
