@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phylloscope.session import fresh_dir
@@ -16,6 +19,35 @@ def write_table(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+# One Bloom filter takes 8 MB, whatever the input.  It still drops most rows of a join when the
+# other side has 30 million keys; beyond that it drops fewer, and the join stays exact.
+_BLOOM = "spark.sql.optimizer.runtime.bloomFilter."
+BLOOM_CONF = {
+    _BLOOM + "enabled": "true",
+    _BLOOM + "applicationSideScanSizeThreshold": "0",
+    _BLOOM + "creationSideThreshold": "1g",
+    _BLOOM + "expectedNumItems": "32000000",
+    _BLOOM + "maxNumItems": "32000000",
+    _BLOOM + "numBits": "67108864",
+}
+
+
+@contextmanager
+def filtered_joins(spark: SparkSession) -> Iterator[None]:
+    """Let joins that are planned inside drop rows without a partner before they are shuffled.
+
+    Spark makes the filter from the side that has a comparison in a ``where``.
+    """
+    before = {key: spark.conf.get(key) for key in BLOOM_CONF}
+    try:
+        for key, value in BLOOM_CONF.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Point neighbours of each node at the smallest of them: those above the node, or the others."""
     if larger:

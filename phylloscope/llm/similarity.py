@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phylloscope.llm import tokens
-from phylloscope.llm.components import components, write_table
+from phylloscope.llm.components import components, filtered_joins, write_table
 
 
 @dataclass(frozen=True)
@@ -155,9 +155,11 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
         "set", F.explode("keys").alias("key"))
     keyed = write_table(keyed, "keys")
     shared = write_table(keyed.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-                         .where("least != most").select("key", "least"), "shared-keys")
-    edges = keyed.join(shared, "key").where("set != least").select(
-        F.col("set").alias("u"), F.col("least").alias("v"))
+                         .where("least < most"), "shared-keys")
+    # Few keys are shared, so most rows of ``keyed`` need not be shuffled again.
+    with filtered_joins(sets.sparkSession):
+        edges = write_table(keyed.join(shared.where("least < most"), "key").where("set != least").select(
+            F.col("set").alias("u"), F.col("least").alias("v")).distinct(), "candidates")
     return components(edges)
 
 
@@ -196,28 +198,25 @@ def exact_links(members: DataFrame, width: int, rule: Signatures, group: int) ->
     """Edges ``u``, ``v`` that connect exactly the linked sets of each candidate group.
 
     ``members`` has ``set``, ``component``, ``place`` (its number in the group,
-    from 0) and ``_text``.  Large groups are cut into tiles: every two runs of
+    from 0), ``size`` (of the group) and ``_text``.  Large groups are cut into tiles: every two runs of
     ``group`` members meet in one task, which reports a spanning forest.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [s.tobytes() for _, s in shingle_sets(batch.column(3), width)]
+            packed = [s.tobytes() for _, s in shingle_sets(batch.column(4), width)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(packed, pa.binary())],
-                ["set", "component", "place", "shingles"])
-
-    packed = members.select("set", "component", "place", "_text").mapInArrow(
-        pack, "set long, component long, place long, shingles binary")
-    sizes = members.groupBy("component").agg(
-        F.floor(F.max("place") / group).cast("int").alias("last"))
-    own = F.floor(F.col("place") / group).cast("int")
-    tiled = (packed.join(sizes, "component").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+                [*batch.columns[:4], pa.array(packed, pa.binary())],
+                ["set", "component", "own", "last", "shingles"])
+
+    packed = members.select(
+        "set", "component", F.floor(F.col("place") / group).cast("int").alias("own"),
+        F.floor((F.col("size") - 1) / group).cast("int").alias("last"), "_text").mapInArrow(
+        pack, "set long, component long, own int, last int, shingles binary")
+    # A tile of one run is part of the tiles it forms with others.
+    tiled = (packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+             .where("own != other OR last = 0")
              .select("set", "component", "shingles", F.least("own", "other").alias("a"),
                      F.greatest("own", "other").alias("b")))
-    # A tile of one run is part of the tiles it forms with others.
-    tiled = tiled.join(sizes, "component").where("a != b OR last = 0").select(
-        "set", "component", "shingles", "a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, ids, held = None, [], []
@@ -259,9 +258,13 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     sets = (signed.where("n > 0").groupBy("set").agg(F.min("_id").alias("_id")))
     groups = candidate_groups(signed.where("n > 0").select("set", "keys"))
     place = F.row_number().over(Window.partitionBy("component").orderBy("node")) - 1
-    members = write_table(groups.withColumn("place", place.cast("long")).join(
-        sets, groups["node"] == sets["set"]).select("set", "component", "place", "_id"), "members")
-    links = exact_links(members.join(rows, "_id"), width, rule, group)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    members = write_table(groups.withColumn("place", place.cast("long")).join(sizes, "component").join(
+        sets, groups["node"] == sets["set"]).select("set", "component", "place", "size", "_id"), "members")
+    # Only texts of members are shuffled; the comparison holds for all of them.
+    with filtered_joins(documents.sparkSession):
+        links = write_table(exact_links(members.where("place >= 0").join(rows, "_id"), width, rule, group),
+                            "links")
     joined = components(links).select(F.col("node").alias("set"), "component")
     # Components of sets, named by their smallest document.
     named = sets.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
