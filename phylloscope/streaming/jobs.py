@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from phylloscope.plans.analytics import _read
 from phylloscope.plans.batch import run_batch
 from phylloscope.session import configure, fresh_dir
+from phylloscope.sinks.lineage import ensure_tables, read_store
 from phylloscope.sources.inbox import DISCOVERED_COLUMNS, inbox_entries, supported
 from phylloscope.sources.tables import stream_table
 from phylloscope.streaming import counts as C
@@ -109,15 +110,13 @@ def watch_inbox_stream(spark: SparkSession, tables_dir: str, base: str | None =
         if not run_batches:
             return
         ready_listing = listing.join(rows.select("path"), "path", "left_semi")
-        run_batch(ready_listing, f"{base}/store", stored_tables,
-                  run_id=f"watch-{tag}-{batch_id}")
+        # Ids continue those of the given tables and of the watcher's earlier runs.
+        ensure_tables(spark, f"{base}/store")
+        taken = {name: table.unionByName(read_store(spark, f"{base}/store", name))
+                 for name, table in stored_tables.items()}
+        run_batch(ready_listing, f"{base}/store", taken, run_id=f"watch-{tag}-{batch_id}")
 
     query = W.watch_inbox(stream_table(spark, tables_dir, "file_observations"),
                           f"{base}/handed_off", f"{base}/checkpoint", on_ready)
     query.awaitTermination()
-    handed_off = T.StructType.fromDDL(
-        "path string, ready_at timestamp, size_bytes long, mtime_ns long, batch_id long")
-    if not C._exists(spark, f"{base}/handed_off"):
-        return spark.createDataFrame([], handed_off)
-    return spark.read.parquet(f"{base}/handed_off").select(
-        "path", "ready_at", "size_bytes", "mtime_ns", F.col("batch_id").cast("long"))
+    return W.handed_off(spark, f"{base}/handed_off")

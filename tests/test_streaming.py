@@ -127,3 +127,47 @@ def test_watch_hands_each_path_to_one_batch_across_files(spark, sf001, scratch):
     twin = stability.once_per_path(stability.stable_files(obs)).where(
         W.supported_path(F.col("path")))
     assert {tuple(r)[:4] for r in rows} == {tuple(r) for r in twin.collect()}
+
+
+def test_watch_takes_rows_in_any_order_and_gives_every_file_its_own_id(spark, sf0001, scratch):
+    obs = spark.read.schema(schemas.FILE_OBSERVATIONS).parquet(
+        os.path.join(sf0001, "file_observations.parquet"))
+    data, base = f"{scratch}/tables", f"{scratch}/watch"
+    os.makedirs(data)
+    for name in ("files", "predictions", "errors", "review_flags"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), data)
+    # A made-up listing of the observed files, whose content does not matter here.
+    listing = obs.select("path").distinct().selectExpr(
+        "path", "regexp_replace(path, '/[^/]*$', '') AS inbox_dir", "false AS is_dir",
+        "1L AS size_bytes", "timestamp'2026-01-01' AS modified_at", "X'00' AS content")
+    _write_part(listing, data, "inbox_files.parquet")
+    part = F.pmod(F.xxhash64("path", "observed_at", "size_bytes"), F.lit(3))
+    batches = {}
+    for k, name in enumerate(("file_observations", "file_observations-2", "file_observations-3")):
+        _write_part(obs.where(part == k), data, f"{name}.parquet")
+        rows = jobs.watch_inbox_stream(spark, data, base=base).collect()
+        for r in rows:
+            assert batches.setdefault(r.path, r.batch_id) == r.batch_id
+    twin = stability.once_per_path(stability.stable_files(obs)).where(
+        W.supported_path(F.col("path")))
+    assert Counter(tuple(r)[:4] for r in rows) == Counter(map(tuple, twin.collect()))
+    stored = spark.read.parquet(f"{base}/store/files").select("file_id", "original_path", "run_id").collect()
+    assert len({r.run_id for r in stored}) > 1
+    assert len({r.file_id for r in stored}) == len({r.original_path for r in stored}) == len(stored)
+    highest = spark.read.parquet(f"{data}/files.parquet").agg(F.max("file_id")).first()[0]
+    assert min(r.file_id for r in stored) > highest
+
+
+def test_watch_withdraws_a_path_that_late_rows_show_changing(spark, scratch):
+    data, calls = f"{scratch}/tables", []
+    os.makedirs(data)
+    parts = [[("a.jpg", 1, 1, 0), ("a.jpg", 1, 1, 4)], [("a.jpg", 2, 2, 2)], [("a.jpg", 1, 1, 8)]]
+    found = []
+    for k, rows in enumerate(parts):
+        _write_part(_obs(spark, rows), data, f"file_observations-{k}.parquet")
+        W.watch_inbox(jobs.stream_table(spark, data, "file_observations"), f"{scratch}/out",
+                      f"{scratch}/checkpoint",
+                      lambda ready, batch_id: calls.append(batch_id)).awaitTermination()
+        found.append([(r.ready_at.second, r.batch_id) for r in W.handed_off(spark, f"{scratch}/out").collect()])
+    assert found == [[(4, 0)], [], [(8, 0)]]
+    assert calls == [0]
