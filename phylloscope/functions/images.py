@@ -2,8 +2,9 @@
 
 PNG headers sit at fixed offsets and are read with built-in binary functions.
 JPEG frames must be found by walking the segment chain, whose length is not
-known in advance, so that walk is a small Arrow-batched pandas UDF that only
-sees the bytes of files that start like a JPEG.  No pixels are decoded.
+known in advance, so that walk is a small Arrow-batched pandas UDF.  It sees the
+leading bytes of files that start like a JPEG, and the whole file only if no
+frame is found in them.  No pixels are decoded.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ JPEG_MODES = {1: "L", 3: "RGB", 4: "CMYK"}
 # Start-of-frame markers are C0-CF except DHT (C4), JPG (C8) and DAC (CC).
 _NOT_FRAME = (0xC4, 0xC8, 0xCC)
 _START_OF_SCAN = 0xDA
+# Bytes in which nearly all files have their frame; one metadata segment takes up to 64 KiB.
+LEADING_BYTES = 80 * 1024
 
 FRAME_TYPE = T.StructType([
     T.StructField("width", T.IntegerType()),
@@ -115,7 +118,10 @@ def png_header(content: Column) -> Column:
 def jpeg_header(content: Column) -> Column:
     """Struct of JPEG header facts, or NULL when no valid start-of-frame is found."""
     starts_like_jpeg = _bytes_at(content, 1, 2) == JPEG_SOI
-    frame = _jpeg_frame(F.when(starts_like_jpeg, content))
+    early = _jpeg_frame(F.when(starts_like_jpeg, F.substring(content, 1, LEADING_BYTES)))
+    late = _jpeg_frame(F.when(starts_like_jpeg & early["width"].isNull()
+                              & (F.length(content) > LEADING_BYTES), content))
+    frame = F.when(early["width"].isNotNull(), early).otherwise(late)
     return F.when(frame["width"].isNotNull(), F.struct(
         F.lit("JPEG").alias("format"),
         frame["width"].alias("width"),

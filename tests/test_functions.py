@@ -84,6 +84,10 @@ def test_image_headers(spark):
         ("zero.png", png(0, 4), None),
         ("empty.jpg", b"", None),
         ("soi_only.jpg", b"\xff\xd8", None),
+        ("large.jpg", jpeg(9, 6) + bytes(200_000), ("JPEG", 9, 6, "RGB")),
+        # The frame stands behind more metadata than the leading bytes hold.
+        ("long_metadata.jpg", jpeg(9, 6)[:2] + (b"\xff\xe1\xff\xff" + bytes(65533)) * 3
+         + jpeg(9, 6)[2:], ("JPEG", 9, 6, "RGB")),
     ]
     df = spark.createDataFrame([(n, c) for n, c, _ in cases], "name string, content binary")
     got = {r.name: r.h for r in df.select("name", images.image_header(F.col("content")).alias("h"))
