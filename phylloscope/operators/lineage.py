@@ -17,8 +17,8 @@ from phylloscope import schemas
 from phylloscope.functions import numeric, paths
 from phylloscope.functions.ordering import sequence_numbers
 from phylloscope.session import materialize
-from phylloscope.operators.inference import (STUB_MODEL, Model, clock_column,
-                                             scored_candidates)
+from phylloscope.operators.inference import (STUB_MODEL, Model, checked_candidates, clock_column,
+                                             normalize_predictions, scored_candidates)
 
 PROCESSED = "processed"
 FAILED = "failed"
@@ -27,6 +27,32 @@ PREDICTION_FAILED = "prediction_failed"
 PENDING = "pending"
 
 
+def score_outcomes(listing: DataFrame, raw_scores: DataFrame,
+                   threshold: float = schemas.DEFAULT_THRESHOLD,
+                   suffixes: Sequence[str] = schemas.DEFAULT_SUFFIXES) -> DataFrame:
+    """Like :func:`run_outcomes`, with predictions taken from a table of raw model scores.
+
+    A valid file gets the latest score of exactly its path (ties go to the
+    larger id).  A file without one fails in prediction.
+    """
+    columns = [c for c in raw_scores.columns if c not in ("path", "scored_at", "score_id")]
+    latest = (raw_scores.groupBy("path")
+              .agg(F.max(F.struct("scored_at", "score_id", *columns)).alias("_last"))
+              .select("path", "_last.score_id", *[f"_last.{c}" for c in columns]))
+    scores = normalize_predictions(latest, threshold).withColumn("is_scored", F.lit(True))
+    found = F.col("is_valid") & F.col("is_scored").isNotNull()
+    fields = [c for c in scores.columns if c not in ("path", "is_scored")]
+    status = (F.when(~F.col("is_valid"), F.lit(VALIDATION_FAILED))
+              .when(~found, F.lit(PREDICTION_FAILED)).otherwise(F.lit(PROCESSED)))
+    return checked_candidates(listing, suffixes).join(scores, "path", "left").select(
+        "path", "inbox_dir", "filename", "suffix", "size_bytes", "modified_at", "has_content",
+        "is_valid", "format", "width", "height", "mode",
+        F.when(~F.col("is_valid"), F.lit("validate")).when(~found, F.lit("predict")).alias("stage"),
+        F.when(~F.col("is_valid"), F.col("error_message"))
+        .when(~found, F.concat(F.lit("No model score for "), F.col("path"))).alias("error"),
+        *[F.when(found, F.col(c)).alias(c) for c in fields], status.alias("file_status"))
+
+
 def run_outcomes(listing: DataFrame, threshold: float = schemas.DEFAULT_THRESHOLD,
                  suffixes: Sequence[str] = schemas.DEFAULT_SUFFIXES,
                  model: Model = STUB_MODEL) -> DataFrame:
@@ -257,9 +283,12 @@ ROUTE_COLUMNS = ("path", "file_id", "step", "destination")
 
 
 def plan_file_routing(batch: DataFrame, stored_files: DataFrame | None, run_id: str,
-                      processed_dir: str = "processed", review_dir: str = "review") -> DataFrame:
+                      processed_dir: str = "processed", review_dir: str = "review",
+                      archive_dir: str | None = None) -> DataFrame:
     """Where each candidate goes: a review copy for flagged files, then a move that never overwrites.
 
+    With an ``archive_dir``, every moved file is copied there too, under its new name.
+
     A candidate keeps its name in ``processed/`` unless a stored file or an
     earlier candidate already took it; then it gets ``<stem>_<file_id><suffix>``.
     Only the first candidate of a name can keep it, so the rule is settled
@@ -306,7 +335,13 @@ def plan_file_routing(batch: DataFrame, stored_files: DataFrame | None, run_id:
     copy = resolved.where(F.col("review_flagged")).select(
         "path", "file_id", F.lit("review_copy").alias("step"),
         F.concat(F.lit(f"{review_dir}/{run_id}/"), F.col("filename")).alias("destination"))
-    return copy.unionByName(move)
+    plan = copy.unionByName(move)
+    if archive_dir is None:
+        return plan
+    name = F.substring("destination", len(processed_dir) + 2, 1 << 30)
+    return plan.unionByName(move.select(
+        "path", "file_id", F.lit("archive_copy").alias("step"),
+        F.concat(F.lit(archive_dir + "/"), name).alias("destination")))
 
 
 def file_results(batch: DataFrame, routed: DataFrame | None = None) -> DataFrame:

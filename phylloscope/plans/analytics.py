@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phylloscope.operators import analytics as A
 from phylloscope.operators import browse as B
+from phylloscope.operators import comparison as C
 from phylloscope.operators import runs as R
+from phylloscope.operators import timeline
 from phylloscope.session import configure
 from phylloscope.sources import tables as S
 
@@ -165,3 +167,20 @@ def daily_run_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     from phylloscope.operators.monitoring import daily_run_activity as activity
     (runs,) = _read(spark, tables_dir, "runs")
     return activity(runs)
+
+
+def disease_trend_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.disease_trend_alerts(_predictions(spark, tables_dir, None))
+
+
+def model_disagreement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.model_disagreement_rate(_predictions(spark, tables_dir, None))
+
+
+def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.model_scorecard(*_read(spark, tables_dir, "predictions", "review_flags"))
+
+
+def file_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.file_audit_trail(*_read(spark, tables_dir, "files", "predictions", "errors",
+                                            "review_flags"))

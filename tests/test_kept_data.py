@@ -28,7 +28,7 @@ def test_a_move_never_overwrites_and_the_archive_copy_follows_it(spark, scratch)
         assert all(r.success for r in routing.route_files(plan, scratch).collect())
         read = lambda name: open(f"{scratch}/{name}").read()
         assert read("processed/leaf.png") == "old"
-        assert read("processed/leaf_7.png") == read("archive/leaf.png") == "new"
+        assert read("processed/leaf_7.png") == read("archive/leaf_7.png") == "new"
 
 
 def test_a_rewritten_run_loses_old_errors_and_the_quarantine_keeps_its_rows(spark, sf001, scratch):

@@ -43,6 +43,7 @@ JOBS = {
     "unflagged_low_confidence": review.unflagged_low_confidence,
     "review_template": review.review_template,
     "apply_review_decisions": review.apply_review_decisions,
+    "write_back_corrections": review.write_back_corrections,
     "review_outcomes_by_class": review.review_outcomes_by_class,
     "discover_files": inbox.discover_files,
     "select_paths": inbox.select_paths,
@@ -61,6 +62,10 @@ JOBS = {
     "file_rescore_gaps": analytics.file_rescore_gaps,
     "inbox_backlog": inbox.inbox_backlog,
     "daily_run_activity": analytics.daily_run_activity,
+    "disease_trend_alerts": analytics.disease_trend_alerts,
+    "file_audit_trail": analytics.file_audit_trail,
+    "model_disagreement_rate": analytics.model_disagreement_rate,
+    "model_scorecard": analytics.model_scorecard,
 }
 
 # Columns a query stamps with the job's clock, left out of the comparison.
