@@ -9,6 +9,8 @@ frame is found in them.  No pixels are decoded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,18 +78,31 @@ def jpeg_frame_of(data: bytes | None) -> tuple[int, int, int] | None:
     return None
 
 
-def _jpeg_frames(content: pd.Series) -> pd.DataFrame:
-    frames = [jpeg_frame_of(b) for b in content]
-    return pd.DataFrame({
-        "width": pd.array([f[0] if f else None for f in frames], dtype="Int32"),
-        "height": pd.array([f[1] if f else None for f in frames], dtype="Int32"),
-        "components": pd.array([f[2] if f else None for f in frames], dtype="Int32"),
-    })
+def _frames(found: list[tuple[int, int, int] | None]) -> pd.DataFrame:
+    return pd.DataFrame({name: pd.array([f[k] if f else None for f in found], dtype="Int32")
+                         for k, name in enumerate(("width", "height", "components"))})
+
+
+def _jpeg_frames(leading: pd.Series) -> pd.DataFrame:
+    return _frames([jpeg_frame_of(b) for b in leading])
+
+
+def _late_jpeg_frames(files: pd.DataFrame) -> pd.DataFrame:
+    """Frames found before, and those of the files whose whole ``content`` is given."""
+    before = files[["width", "height", "components"]].astype("Int32")
+    late = _frames([jpeg_frame_of(b) for b in files["content"]])
+    return before.where(before["width"].notna(), late)
 
 
 # Marked non-deterministic only so that the optimizer never copies the call
 # into a pushed-down filter: each file's bytes then go to Python once.
 _jpeg_frame = F.pandas_udf(_jpeg_frames, FRAME_TYPE).asNondeterministic()
+_late_jpeg_frame = F.pandas_udf(_late_jpeg_frames, FRAME_TYPE).asNondeterministic()
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _mode_from(code: Column, modes: dict[int, str]) -> Column:
@@ -119,14 +134,15 @@ def jpeg_header(content: Column) -> Column:
     """Struct of JPEG header facts, or NULL when no valid start-of-frame is found."""
     starts_like_jpeg = _bytes_at(content, 1, 2) == JPEG_SOI
     early = _jpeg_frame(F.when(starts_like_jpeg, F.substring(content, 1, LEADING_BYTES)))
-    late = _jpeg_frame(F.when(starts_like_jpeg & early["width"].isNull()
-                              & (F.length(content) > LEADING_BYTES), content))
-    frame = F.when(early["width"].isNotNull(), early).otherwise(late)
-    return F.when(frame["width"].isNotNull(), F.struct(
+    beyond = starts_like_jpeg & (F.length(content) > LEADING_BYTES)
+    frame = _late_jpeg_frame(_once(early, lambda f: F.struct(
+        f["width"].alias("width"), f["height"].alias("height"), f["components"].alias("components"),
+        F.when(beyond & f["width"].isNull(), content).alias("content"))))
+    return _once(frame, lambda f: F.when(f["width"].isNotNull(), F.struct(
         F.lit("JPEG").alias("format"),
-        frame["width"].alias("width"),
-        frame["height"].alias("height"),
-        _mode_from(frame["components"], JPEG_MODES).alias("mode")))
+        f["width"].alias("width"),
+        f["height"].alias("height"),
+        _mode_from(f["components"], JPEG_MODES).alias("mode"))))
 
 
 def image_header(content: Column) -> Column:

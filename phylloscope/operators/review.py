@@ -84,8 +84,8 @@ def apply_review_decisions(review_flags: DataFrame, decisions: DataFrame) -> Dat
 
     A decision counts when its stripped label is not empty and its status is
     exactly ``reviewed`` or ``rejected``.  Per flag the earliest valid
-    decision wins (ties: smaller decision id), picked by a ``min`` over a
-    struct rather than a sort.  Other flags and columns are unchanged, so
+    decision wins (ties: smaller decision id), picked by an aggregate that
+    combines rows before they are shuffled.  Other flags and columns are unchanged, so
     applying the same decisions again changes nothing.
     """
     label = unicode_strip(F.col("human_label"))

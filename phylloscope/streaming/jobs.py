@@ -34,15 +34,21 @@ def once_per_path(spark: SparkSession, tables_dir: str, done_table: str | None =
 
     Paths already in ``done_table`` are never queued again, even when they
     change later; newly stable paths are appended to it.  Starting again on
-    the same table therefore neither repeats nor loses a path.
+    the same table therefore neither repeats nor loses a path.  If rows that
+    arrived late show an earlier stable moment of a done path, it takes the place
+    of the one known before.
     """
     (observations,) = _read(spark, tables_dir, "file_observations")
     done_path = done_table or f"{fresh_dir(spark, 'once_per_path')}/done"
     first = S.once_per_path(S.stable_files(observations))
     if C._exists(spark, done_path):
-        first = first.join(spark.read.parquet(done_path).select("path"), "path", "left_anti")
+        known = spark.read.parquet(done_path)
+        first = first.join(known, (known["path"] == first["path"])
+                           & (known["ready_at"] <= first["ready_at"]), "left_anti")
     first.write.mode("append").parquet(done_path)
-    return spark.read.parquet(done_path).select(*S.ONCE_COLUMNS)
+    earliest = F.min(F.struct(*S.ONCE_COLUMNS[1:])).alias("_first")
+    return (spark.read.parquet(done_path).groupBy("path").agg(earliest)
+            .select("path", *[f"_first.{c}" for c in S.ONCE_COLUMNS[1:]]))
 
 
 def _result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

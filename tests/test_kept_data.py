@@ -69,3 +69,15 @@ def test_the_whole_review_queue_is_returned_without_a_limit(spark):
     files = spark.createDataFrame([], schemas.LINEAGE["files"])
     assert recent_review_queue(flags, files, limit=None).count() == 40
     assert recent_review_queue(flags, files).count() == 25
+
+
+def test_a_late_row_moves_a_done_path_to_its_earlier_stable_moment(spark, scratch):
+    at = lambda second: datetime(2024, 5, 1, 12, 0, second)
+    def queue(folder, seconds):
+        spark.createDataFrame([("/in/a.png", 5, 1, at(s)) for s in seconds], schemas.FILE_OBSERVATIONS) \
+            .write.parquet(f"{scratch}/{folder}/file_observations.parquet")
+        return jobs.once_per_path(spark, f"{scratch}/{folder}", f"{scratch}/done").collect()
+    (first,) = queue("on_time", [10, 12, 14])
+    (second,) = queue("with_late_rows", [4, 6, 8, 10, 12, 14])
+    assert second.ready_at < first.ready_at
+    assert queue("later_only", [30, 32, 34, 36]) == [second]

@@ -53,4 +53,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_only_valid_candidates_reach_the_jpeg_walk(spark, sf001):
     plan = _plan(inbox.image_metadata(spark, sf001))
-    assert plan.count("ArrowEvalPython") == 1
+    # One walk over leading bytes and one over the files whose frame lies beyond them; no copies of either.
+    late, early = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert early.count("_jpeg_frames(") == late.count("_late_jpeg_frames(") == 1
+    assert "substring(" in early
