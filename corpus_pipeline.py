@@ -27,9 +27,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones."""
+    """The document with the smallest id of each group whose 5-word shingles are at least 0.8 alike."""
     configure(spark)
-    return _without(docs, similarity.similar_documents(docs).where("component_id != doc_id"))
+    groups = similarity.similar_documents(docs, width=5, rule=similarity.Signatures(num=4, den=5))
+    return _without(docs, groups.where("component_id != doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

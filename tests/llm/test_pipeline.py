@@ -15,3 +15,12 @@ def test_stages(spark, sf001):
         assert docs.columns == columns or name == "encode"
     assert counts[0] > counts[1] > counts[2] > counts[3] == counts[4] == counts[5] > counts[0] / 2
     assert docs.where("n_tokens != size(ids)").count() == 0
+
+
+def test_one_changed_word_in_fifty_is_a_near_copy(spark, sf001):
+    words = [f"word{i}" for i in range(50)]
+    # 41 of 51 shingles of 5 words are shared, and 45 of 51 of 3 words.
+    texts = [" ".join(words), " ".join([*words[:25], "changed", *words[26:]]), " ".join(words[:30])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, sf001)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]

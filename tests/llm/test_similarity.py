@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from phylloscope.llm.similarity import Signatures, list_keys, similar_documents, subset_keys
 
@@ -53,8 +54,9 @@ def test_equals_all_pairs(spark):
     assert similar_documents(frame.limit(0)).count() == 0
 
 
-def test_linked_sets_share_a_key():
-    rule, rng = Signatures(), np.random.default_rng(2)
+@pytest.mark.parametrize("rule", [Signatures(), Signatures(num=4, den=5)])
+def test_linked_sets_share_a_key(rule):
+    rng = np.random.default_rng(2)
     small = rule.boundary()
     for _ in range(3000):
         size = int(rng.integers(1, 120))
