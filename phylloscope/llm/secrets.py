@@ -25,6 +25,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")  # a run of so many starts where the run star
 KINDS = ("assign", "access", "hex", "novel")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# A name and its "=" before a value that is long enough to be a candidate itself.
+NAMED = re.compile(r"[A-Za-z0-9+/_-]*=+(?=[A-Za-z0-9+/_=-]{16})")
 SENSITIVE = re.compile(r"(?ai:secret|passw|credential|token|api.?key|private.?key|access.?key"
                        r"|signing.?key|bearer|authorization)")
 AROUND = 200  # characters of the surrounding text the compressor is primed with
@@ -66,7 +68,8 @@ class Novelty:
 def find_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]:
     """(start, end, index into ``KINDS``) of every secret in order; NULL has none.
 
-    Novel strings are reported where they touch none of the other spans.
+    Novel strings are reported where they touch none of the other spans.  Of
+    ``name=value`` only the value is measured and reported; the name is context.
     """
     if not text:
         return []
@@ -77,11 +80,14 @@ def find_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]
     if SENSITIVE.search(text):
         for match in CANDIDATE.finditer(text):
             start, end = match.span()
-            if (not any(c.isdigit() for c in match[0]) or match[0].isdigit()
-                    or not SENSITIVE.search(text, max(0, start - NEAR), start)
+            while name := NAMED.match(text, start, end):
+                start = name.end()
+            string = text[start:end]
+            if (not any(c.isdigit() for c in string) or string.isdigit()
+                    or not SENSITIVE.search(text, max(0, match.start() - NEAR), start)
                     or any(a < end and start < b for a, b, _ in known)):
                 continue
-            added = novelty.added(text[max(0, start - AROUND):start], match[0], text[end:end + AROUND])
+            added = novelty.added(text[max(0, start - AROUND):start], string, text[end:end + AROUND])
             if added >= NOVELTY * (end - start):
                 spans.append((start, end, 3))
     return sorted(spans)

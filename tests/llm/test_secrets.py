@@ -27,6 +27,12 @@ def test_novel_strings_near_sensitive_words():
     assert spans(f"{KEY} {KEY} authorization {KEY}") == []  # nothing new in this place
 
 
+def test_names_are_context_of_their_values():
+    for name in ("AWS_SECRET_ACCESS_KEY", "PRIVATE_KEY", "db_credential", "--env=ACCESS_KEY", "GET /?access_key"):
+        assert spans(f"{name}={KEY}") == [("novel", KEY)]
+    assert spans(f"CATALOGUE_NUMBER={KEY} PRIVATE_KEY=") == []
+
+
 def test_rows(spark):
     texts = [None, "", "x" * 100_000 + " secret=abcdefg", "secret=abcdefg", "secret=abcdefg"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr(
