@@ -65,6 +65,14 @@ class Novelty:
         return len(self.packer.compress(around + string.encode())) - len(self.packer.compress(around))
 
 
+def surroundings(text: str, start: int, end: int) -> tuple[str, str, str]:
+    """The text before a string, the string, and the text after it, with its other copies blanked out."""
+    string, blank = text[start:end], " " * (end - start)
+    reach = AROUND + end - start  # so that copies across the border are whole
+    before = text[max(0, start - reach):start].replace(string, blank)[-AROUND:]
+    return before, string, text[end:end + reach].replace(string, blank)[:AROUND]
+
+
 def find_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]:
     """(start, end, index into ``KINDS``) of every secret in order; NULL has none.
 
@@ -87,8 +95,7 @@ def find_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]
                     or not SENSITIVE.search(text, max(0, match.start() - NEAR), start)
                     or any(a < end and start < b for a, b, _ in known)):
                 continue
-            added = novelty.added(text[max(0, start - AROUND):start], string, text[end:end + AROUND])
-            if added >= NOVELTY * (end - start):
+            if novelty.added(*surroundings(text, start, end)) >= NOVELTY * (end - start):
                 spans.append((start, end, 3))
     return sorted(spans)
 

@@ -24,7 +24,12 @@ def test_novel_strings_near_sensitive_words():
     assert spans(f"the credential is {KEY} today") == [("novel", KEY)]
     assert spans(f"the catalogue number is {KEY} today") == []
     assert spans("bearer configuration_parameter_1 is set") == []
-    assert spans(f"{KEY} {KEY} authorization {KEY}") == []  # nothing new in this place
+
+
+def test_copies_do_not_hide_a_key():
+    assert spans(f"{KEY} {KEY} authorization {KEY}") == [("novel", KEY)]  # the one near the word
+    assert spans(f"credential {KEY}, bearer {KEY}") == [("novel", KEY)] * 2
+    assert spans(KEY + " " * 185 + f"bearer {KEY}") == [("novel", KEY)]  # a copy across the border
 
 
 def test_names_are_context_of_their_values():
