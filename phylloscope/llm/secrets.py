@@ -5,12 +5,16 @@ strings are found by pattern.  Other strings near a word like *secret* or
 *credential* are judged by compression: a zstandard compressor is primed with
 common identifiers and the text around the string, and the bytes that the string
 adds to the output are its novelty.  Names, paths and words repeat what is
-already known and add little; random keys add almost their full length.
+already known and add little; random keys add almost their full length.  Such a compressor
+codes unknown words and random letters alike, so strings without digits must also be
+long in a code made for the pairs of letters that words have.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +36,8 @@ SENSITIVE = re.compile(r"(?ai:secret|passw|credential|token|api.?key|private.?ke
 AROUND = 200  # characters of the surrounding text the compressor is primed with
 NEAR = 60  # a sensitive word must stand within so many characters before the string
 NOVELTY = 0.75  # least compressed bytes per character of a secret
+LETTERS_NOVELTY = 0.5  # the same for strings without digits, of which fewer bits are needed
+PAIR_BITS = 4.8  # least bits per letter of random letters, in a code for pairs of letters in words
 
 # Frequent words of program identifiers, with which the compressor is primed.
 IDENTIFIERS = (
@@ -49,9 +55,20 @@ IDENTIFIERS = (
     "token transaction transport undefined update username validation value variable version window"
 )
 
+# Short names and words of several languages, which with the identifiers show the pairs of letters in words.
+WORDS = (
+    "the and with which would there their about through between because people without another should "
+    "und nicht werden durch schaft keit ung zwischen gesellschaft sicherheit geschwindigkeit verfahren "
+    "pour dans cette leurs avec entreprise gouvernement toujours maintenant responsabilite "
+    "para como pero tiene desde cuando tambien gobierno desarrollo informacion siempre trabajo "
+    "check make file get set is has list test name type size max min time date line mode flag keep show "
+    "hide block thread queue lock retry wait byte word char int float bool null true false call load save "
+    "open close read write send recv host port link path user group key hash sign"
+)
+
 
 class Novelty:
-    """Compressed bytes that a string adds to what is already known."""
+    """How much a string adds to what is already known."""
 
     def __init__(self) -> None:
         import zstandard
@@ -59,8 +76,27 @@ class Novelty:
             IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_checksum=False,
                                                write_content_size=False)
+        words = re.findall("[a-z]+", f"{IDENTIFIERS} {WORDS}")
+        self.pairs = Counter(a + b for word in words for a, b in zip(word, word[1:]))
+        self.firsts = Counter(letter for word in words for letter in word[:-1])
+
+    def pair_bits(self, string: str) -> float:
+        """Mean bits of a letter after the one before it, as words have them; 0 without such letters."""
+        found = [a + b for run in re.findall("[a-z]+", string.lower()) for a, b in zip(run, run[1:])]
+        return sum(math.log2((self.firsts[p[0]] + 26 * 0.3) / (self.pairs[p] + 0.3))
+                   for p in found) / max(1, len(found))
+
+    def is_key(self, before: str, string: str, after: str) -> bool:
+        """Whether the string is too novel to be a name, path or word."""
+        least = NOVELTY
+        if not any(c.isdigit() for c in string):
+            if self.pair_bits(string) < PAIR_BITS:
+                return False
+            least = LETTERS_NOVELTY
+        return self.added(before, string, after) >= least * len(string)
 
     def added(self, before: str, string: str, after: str) -> int:
+        """Compressed bytes that the string adds to the text around it."""
         around = (before + after).encode("utf-8", "replace")
         return len(self.packer.compress(around + string.encode())) - len(self.packer.compress(around))
 
@@ -89,13 +125,13 @@ def find_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]
         for match in CANDIDATE.finditer(text):
             start, end = match.span()
             while name := NAMED.match(text, start, end):
+                if len(name[0]) > 16 and novelty.pair_bits(name[0]) >= PAIR_BITS:
+                    break  # a key with "=" in it
                 start = name.end()
-            string = text[start:end]
-            if (not any(c.isdigit() for c in string) or string.isdigit()
-                    or not SENSITIVE.search(text, max(0, match.start() - NEAR), start)
+            if (not SENSITIVE.search(text, max(0, match.start() - NEAR), start)
                     or any(a < end and start < b for a, b, _ in known)):
                 continue
-            if novelty.added(*surroundings(text, start, end)) >= NOVELTY * (end - start):
+            if novelty.is_key(*surroundings(text, start, end)):
                 spans.append((start, end, 3))
     return sorted(spans)
 

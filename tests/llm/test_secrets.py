@@ -36,6 +36,17 @@ def test_names_are_context_of_their_values():
     for name in ("AWS_SECRET_ACCESS_KEY", "PRIVATE_KEY", "db_credential", "--env=ACCESS_KEY", "GET /?access_key"):
         assert spans(f"{name}={KEY}") == [("novel", KEY)]
     assert spans(f"CATALOGUE_NUMBER={KEY} PRIVATE_KEY=") == []
+    assert spans(f"credential {KEY}={KEY[::-1]}") == [("novel", f"{KEY}={KEY[::-1]}")]  # not a name
+
+
+def test_keys_of_letters_or_digits_alone():
+    for key in ("xqvhjzkwpbtmfgdr", "QwZkVbXjTpLmHgRd", "KVQXZJHWPTBFGMDC", "8305172946618053"):
+        assert spans(f"the credential is {key} today") == [("novel", key)]
+        assert spans(f"the catalogue number is {key} today") == []
+    for name in ("maximum_retry_interval", "MAXIMUM_RETRY_INTERVAL", "SessionCookieRenewalPolicy",
+                 "Geschwindigkeitsbegrenzung", "anticonstitutionnellement", "internationalization",
+                 "/usr/share/certificates/", "AWS_SECRET_ACCESS_KEY=", "x" * 40, "-" * 40, "0" * 20):
+        assert spans(f"the credential is {name} today") == [], name
 
 
 def test_rows(spark):
