@@ -1,7 +1,8 @@
 """Score documents for toxicity by a learned lexicon that also catches misspelled terms.
 
-Terms are words that labelled toxic documents use in many different places and
-clean ones hardly ever.  They form a trie, and a Levenshtein automaton walks it
+Terms are words that labelled toxic documents use in several different places and
+clean ones hardly ever.  Strong terms are common in toxic documents, weak ones are
+rarer; the two are counted apart.  They form a trie, and a Levenshtein automaton walks it
 together with each word of a text, so a word is compared with all terms at once
 and dropped as soon as no term can be near.  The words around a hit tell
 quotation from abuse.  A logistic model weighs these counts.
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from phylloscope.llm.labels import fold, learning_rows
 
 LEARNING_ROWS = 12_000  # most labelled rows to learn from
-TERMS = 500  # most terms of the lexicon
-LEAST_SHARE = 0.05  # of the toxic documents, as different contexts of a term
-LEAST_ODDS = 8.0  # how many times likelier a term must be in a toxic document
+TERMS = 5_000  # most terms of the lexicon
+LEAST_CONTEXTS = 3  # different words before a term in toxic documents
+LEAST_ODDS = 8.0  # how many times likelier a term must be in a toxic document, less one standard error
+STRONG_SHARE = 0.05  # of the different toxic texts, as different contexts of a strong term
 FUZZY_LENGTH = 5  # shorter terms must be spelled exactly
 CONTEXT = 6  # words looked at on either side of a hit
 
@@ -89,69 +91,82 @@ class NearTerms:
         return int(any(len(term) >= FUZZY_LENGTH for _, term in found))
 
 
-FEATURES = 7
+FEATURES = 11
 
 
 class Counter:
     """Counts of hits in a text, split by how they are spelled and used."""
 
-    def __init__(self, terms: Iterable[str]) -> None:
-        self.near = NearTerms(terms)
+    def __init__(self, strong: Iterable[str], weak: Iterable[str] = ()) -> None:
+        self.strong, self.weak = NearTerms(strong), NearTerms(weak)
         self.known: dict[str, int] = {}
 
+    def _kind(self, word: str) -> int:
+        """4 for a strong term, 3 for a misspelled one, 2 and 1 for weak ones, else 0."""
+        strong, weak = self.strong.match(word), self.weak.match(word)
+        return 4 if strong == 2 else 2 if weak == 2 else 3 if strong else weak
+
     def features(self, text: str | None) -> list[float]:
-        """Ones, exact and misspelled hits, their share, quoted and addressed hits; NULL has none."""
+        """Ones, exact and misspelled hits of strong terms, their share, quoted and addressed hits of
+        all but misspelled weak terms, the number of different strong terms, and hits, different terms
+        and misspellings of weak ones; NULL has none.
+        """
         body = (text or "").lower()
         words = WORD.findall(body)
-        known, hits = self.known, []
+        known, hits = self.known, {}
         for word in set(words):
             kind = known.get(word)
             if kind is None:
                 if len(known) > 500_000:
                     known.clear()
-                kind = known[word] = self.near.match(word)
+                kind = known[word] = self._kind(word)
             if kind:
-                hits.append(word)
+                hits[word] = kind
         if not hits:
             return [1.0] + [0.0] * (FEATURES - 1)
-        exact = fuzzy = quoted = addressed = 0
-        wanted = set(hits)
+        exact = fuzzy = rare = quoted = addressed = 0
+        different = [list(hits.values()).count(kind) for kind in range(5)]
         for at, match in enumerate(WORD.finditer(body)):
-            if match[0] not in wanted:
+            kind = hits.get(match[0], 0)
+            if kind < 2:
                 continue
-            exact += known[match[0]] == 2
-            fuzzy += known[match[0]] == 1
+            exact += kind == 4
+            fuzzy += kind == 3
+            rare += kind == 2
             around = words[max(0, at - CONTEXT):at + CONTEXT + 1]
             edge = body[max(0, match.start() - 1):match.start()] + body[match.end():match.end() + 1]
             quoted += any(c in MARKS for c in edge) or not QUOTING.isdisjoint(around)
             addressed += not ADDRESSING.isdisjoint(around)
+        seen = max(1, exact + fuzzy + rare)
         return [1.0, float(exact > 0), np.log1p(exact), np.log1p(fuzzy),
-                min(1.0, 20 * (exact + fuzzy) / len(words)), quoted / (exact + fuzzy),
-                addressed / (exact + fuzzy)]
+                min(1.0, 20 * (exact + fuzzy) / len(words)), quoted / seen, addressed / seen,
+                np.log1p(different[4]), np.log1p(rare), np.log1p(different[2]), np.log1p(different[1])]
 
 
-def learn_terms(rows: DataFrame, most: int = TERMS) -> list[str]:
-    """Terms from labelled rows of ``_text`` and ``_label``.
+def learn_terms(rows: DataFrame, most: int = TERMS) -> tuple[list[str], list[str]]:
+    """Strong and weak terms from labelled rows of ``_text`` and ``_label``.
 
-    A word counts once for each different word before it, so that copies of one
-    text count as one use.
+    A word counts once for each different word before it and a text once for all
+    its copies, so that copies change nothing.
     """
-    toxic, clean = F.sum("_label"), F.sum(1 - F.col("_label"))
-    n_toxic, n_clean = rows.agg(toxic, clean).first()
+    by_label = F.max("_label").alias("toxic"), F.max(1 - F.col("_label")).alias("clean")
+    n_toxic, n_clean = rows.groupBy(F.xxhash64("_text")).agg(*by_label).agg(
+        F.sum("toxic"), F.sum("clean")).first()
     if not n_toxic:
-        return []
+        return [], []
     words = F.regexp_extract_all(F.lower("_text"), F.lit(r"\p{L}+"), F.lit(0))
     pairs = (rows.select("_label", words.alias("_words"))
              .select("_label", F.explode(F.transform("_words", lambda w, i: F.struct(
                  w.alias("word"), F.get("_words", i - 1).alias("before")))).alias("_use"))
              .select("_label", "_use.*").where(F.length("word") >= 4))
-    uses = pairs.groupBy("word", "before").agg(F.max("_label").alias("toxic"),
-                                               F.max(1 - F.col("_label")).alias("clean"))
-    rate = lambda name, n: (F.sum(name) + 0.5) / (n + 1)
-    odds = rate("toxic", n_toxic) / rate("clean", n_clean or 0)
+    uses = pairs.groupBy("word", "before").agg(*by_label)
+    toxic, clean = F.sum("toxic") + 0.5, F.sum("clean") + 0.5
+    odds = toxic / (n_toxic + 1) / (clean / (n_clean + 1)) * F.exp(-F.sqrt(1 / toxic + 1 / clean))
     found = (uses.groupBy("word").agg(F.sum("toxic").alias("n"), odds.alias("odds"))
-             .where((F.col("n") >= max(3, LEAST_SHARE * n_toxic)) & (F.col("odds") >= LEAST_ODDS)))
-    return sorted(r.word for r in found.orderBy(F.desc("n"), "word").limit(most).collect())
+             .where((F.col("n") >= LEAST_CONTEXTS) & (F.col("odds") >= LEAST_ODDS))
+             .orderBy(F.desc("n"), "word").limit(most).collect())
+    bar = max(LEAST_CONTEXTS, STRONG_SHARE * n_toxic)
+    return sorted(r.word for r in found if r.n >= bar), sorted(r.word for r in found if r.n < bar)
 
 
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
@@ -181,7 +196,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     terms = learn_terms(learning)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(terms)
+        counter = Counter(*terms)
         for batch in batches:
             x = [counter.features(t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), batch.column(1)],
@@ -194,7 +209,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
         weights = logistic(np.array(seen["x"].to_pylist()), seen["y"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(terms)
+        counter = Counter(*terms)
         for batch in batches:
             x = np.array([counter.features(t.as_py()) for t in batch.column(1)]).reshape(-1, FEATURES)
             yield pa.RecordBatch.from_arrays(

@@ -72,3 +72,15 @@ def test_quotation_is_told_from_abuse():
     quoted, abuse, misspelled = map(counter.features, (
         'the word "blorfed" is old', "you are so blorfed", "you are so blorfd"))
     assert quoted[5] == 1 and abuse[5] == 0 and abuse[6] == 1 and misspelled[3] > 0 == misspelled[1]
+
+
+def test_rare_terms_are_learned_and_copies_change_nothing(spark):
+    # Invented insults: one in every toxic text, one in 4 of 100.
+    words = ["".join(w) for w in itertools.product("abcdefghij", repeat=3)]
+    toxic = [f"{w} blorfed" + f" {w} snarkle" * (i < 4) for i, w in enumerate(words[:100])]
+    texts = [(t, 1.0) for t in toxic] + [(f"{w} garden", 0.0) for w in words[100:]]
+    for rows in (texts, texts + [(toxic[50], 1.0)] * 3000):
+        frame = spark.createDataFrame(rows, "_text string, _label double")
+        assert toxicity.learn_terms(frame) == (["blorfed"], ["snarkle"])
+    seen = toxicity.Counter(["blorfed"], ["snarkle"]).features("snarkle, snarkle and snarkel snarkl")
+    assert seen[1] == seen[7] == 0 and seen[8] == np.log1p(2) and seen[9] == seen[10] == np.log1p(1)
