@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phylloscope.llm import quality_rules as rules
-from phylloscope.llm import bpe, decontaminate, quality_model, secrets, sharding, similarity, substrings, toxicity, warc
+from phylloscope.llm import bpe, decontaminate, quality_model, secrets, sharding, similarity, substrings, toxicity
+from phylloscope.llm import vector_codes, warc
+from phylloscope.llm.components import write_table
 from phylloscope.session import configure, fresh_dir
 from phylloscope.sources.tables import table_path
 
@@ -101,3 +103,18 @@ def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = Non
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the passages of every document that an earlier document has too."""
     return substrings.without_repeats(_read(spark, tables_dir, "documents"), texts=False)
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress every vector to a code of 4 bytes, with its error and that of all vectors of its label."""
+    vectors = _read(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, "
+                                         "codebooks_sha256 string")
+    coded = write_table(vector_codes.encode_vectors(vectors, books), "vector-codes")
+    # As a table, the totals have a known size, by which Spark chooses the join.
+    totals = write_table(coded.groupBy(F.col("label").alias("name")).agg(F.sum("error").alias("label_error")),
+                         "label-errors")
+    return coded.join(totals, coded["label"].eqNullSafe(totals["name"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
