@@ -92,14 +92,26 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Folders made by this process.
+_MADE_DIRS: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work folder for one job's outputs."""
     path = f"{work_dir(spark)}/phylloscope/{purpose}/{uuid.uuid4().hex}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _MADE_DIRS.add(path)
     return path
 
 
+def discard_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`fresh_dir` made in this process, once nothing reads it any more."""
+    _MADE_DIRS.remove(path)  # an error for any other folder
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 # Spark applications (by id) that already received the package archive.
 _SHIPPED_APPS: set[str] = set()
 
