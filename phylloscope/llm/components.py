@@ -4,19 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phylloscope.session import fresh_dir
+from phylloscope.session import discard_dir, fresh_dir
 
+# The folder of each table written here, while its frame is in use.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
-def write_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows once to the shared work folder and read them back, which cuts their lineage."""
+
+def write_table(rows: DataFrame, purpose: str, *spent: DataFrame) -> DataFrame:
+    """Write rows once to the shared work folder and read them back, which cuts their lineage.
+
+    ``spent`` are earlier tables that nothing reads any more once this one is
+    written; they are removed.
+    """
     spark = rows.sparkSession
-    path = f"{fresh_dir(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = fresh_dir(spark, purpose)
+    rows.write.parquet(f"{folder}/rows")
+    for table in spent:
+        discard_dir(spark, _FOLDERS.pop(table))
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[written] = folder
+    return written
 
 
 # One Bloom filter takes 8 MB, whatever the input.  It still drops most rows of a join when the
@@ -62,17 +74,18 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
             .where(F.col("u") != F.col("v")).distinct())
 
 
-def components(edges: DataFrame, purpose: str = "components") -> DataFrame:
+def components(edges: DataFrame, purpose: str = "components", spent: bool = False) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node with an edge.
 
     ``edges`` has the columns ``u`` and ``v`` of one type.  Turns of larger and
     smaller stars shrink each component to a star around its smallest node; the
-    number of turns grows with the logarithm of a component's size.
+    number of turns grows with the logarithm of a component's size.  ``spent`` says that ``edges``
+    is a written table that nothing else reads.
     """
-    now = write_table(edges.select("u", "v").where("u != v").distinct(), purpose)
+    now = write_table(edges.select("u", "v").where("u != v").distinct(), purpose, *([edges] if spent else []))
     state = None
     while True:
-        now = write_table(_star(_star(now, True), False), purpose)
+        now = write_table(_star(_star(now, True), False), purpose, now)
         last, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == last:
             break

@@ -3,11 +3,13 @@
 Two sets link when their Jaccard similarity reaches a threshold.  Small sets
 list all their subsets of the size that a partner must share, so partners meet
 at an equal subset.  That number explodes with size, so larger sets use inverted
-lists instead: the shingle space is cut into parts, one more than two linked sets
-can differ in, and each part's shingles together are a list's key.  Linked sets
-share at least one key, while a passage that many documents quote makes no long
-list, because the parts also hold what is around it.  The boundary between the
-two ways is the size up to which a set has no more subsets than keys it would save.
+lists instead: each is listed under its rarest shingles, one more than a partner
+can lack.  Shingles that many texts quote come last in that order, so their lists
+stay short.  The boundary between the two ways is the size up to which writing
+all subsets costs less than scanning the lists.
+
+Sets that meet are first compared by small bitmaps, which never underrate the
+likeness of two sets; only groups that remain are compared exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phylloscope.llm import tokens
@@ -32,9 +34,7 @@ class Signatures:
 
     num: int = 9
     den: int = 10
-    most_subsets: int = 64  # that a set may list
-    growth: float = 1.4  # from one size class of the inverted lists to the next
-    spare: int = 2  # parts more than needed, so that parts without shingles need no lists
+    common: int = 32  # sets that may hold a shingle before it counts as common
 
     def overlap(self, a: int, b: int) -> int:
         """Least number of shared elements of two linked sets of these sizes."""
@@ -47,26 +47,17 @@ class Signatures:
         """Sizes of the subsets that a set must list to meet every partner."""
         return sorted({self.overlap(size, other) for other in self.partners(size)})
 
+    def lists(self, size: int) -> int:
+        """Number of inverted lists that hold a set: more than the elements that any partner lacks."""
+        return size - -(-self.num * size // self.den) + 1
+
     def boundary(self) -> int:
-        """Largest size up to which every set lists at most ``most_subsets`` subsets."""
+        """Largest size up to which a set's subsets are fewer than the entries it would meet in its lists."""
         size = 1
-        while sum(math.comb(size + 1, c) for c in self.subset_sizes(size + 1)) <= self.most_subsets:
+        while sum(math.comb(size + 1, c) for c in self.subset_sizes(size + 1)) <= self.common * self.lists(size + 1):
             size += 1
         return size
 
-    def classes(self, size: int) -> list[int]:
-        """Size classes of the inverted lists in which a set of this size can have its larger partner."""
-        lowest = self._class(size)
-        return list(range(lowest, self._class(self.partners(size)[-1]) + 1))
-
-    def _class(self, size: int) -> int:
-        return int(math.log(size) / math.log(self.growth) + 1e-9)
-
-    def parts(self, size_class: int) -> int:
-        """Parts of the shingle space in a class: linked sets differ in fewer, by at least ``spare`` + 1."""
-        top = math.ceil(self.growth ** (size_class + 1)) + 1
-        return (self.den - self.num) * 2 * top // (self.den + self.num) + 1 + self.spare
-
 
 def subset_keys(shingles: np.ndarray, rule: Signatures) -> np.ndarray:
     """One key for each subset that a small set lists: the sum of its elements, by subset size."""
@@ -81,23 +72,73 @@ def subset_keys(shingles: np.ndarray, rule: Signatures) -> np.ndarray:
     return np.concatenate(found)
 
 
-def list_keys(shingles: np.ndarray, rule: Signatures) -> np.ndarray:
-    """Keys of the inverted lists that hold a larger set: one for each part of the shingle space."""
-    found = []
-    for size_class in rule.classes(len(shingles)):
-        parts = rule.parts(size_class)
-        # Shingles are in ascending order, so each part is one stretch of them.
-        limits = np.searchsorted(shingles >> np.uint64(11), (
-            np.arange(parts + 1) * ((1 << 53) / parts)).astype(np.uint64))
-        sums = np.append(np.uint64(0), np.cumsum(tokens.mix(shingles), dtype=np.uint64))
-        keys = tokens.mix(sums[limits[1:]] - sums[limits[:-1]]
-                          + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                          + np.uint64(size_class))
-        empty = limits[1:] == limits[:-1]
-        # Partners agree in more parts than ``spare``; if all of those were empty,
-        # both sets would have so many empty parts.
-        found.append(keys if empty.sum() > rule.spare else keys[~empty])
-    return np.concatenate(found)
+def list_keys(shingles: np.ndarray, rule: Signatures, common: np.ndarray) -> np.ndarray:
+    """Keys of the inverted lists that hold a larger set: its first shingles, ``common`` ones after all others.
+
+    Any order that is the same for all sets gives right results.
+    """
+    often = np.isin(shingles >> SHORT, common)
+    return tokens.mix(np.concatenate([shingles[~often], shingles[often]])[:rule.lists(len(shingles))])
+
+
+SHORT = np.uint64(24)  # bits left out where shingles are only counted
+
+
+def common_shingles(sets: DataFrame, width: int, rule: Signatures, most: int = 1 << 22) -> np.ndarray:
+    """Shortened hashes of the shingles that over ``rule.common`` texts hold, in ascending order.
+
+    All texts are counted.  If there are more than ``most`` such shingles, the others are only listed
+    like rare ones, which costs time but changes no result.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s for _, s in shingle_sets(batch.column(0), width)]
+            short = np.concatenate([np.zeros(0, np.uint64), *found]) >> SHORT
+            kinds, counts = np.unique(short, return_counts=True)
+            part = (kinds % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            used, starts = np.unique(part[order], return_index=True)
+            # Five bytes a shingle, as often as texts hold it up to the bar.
+            for one, chosen in zip(used.tolist(), np.split(order, starts[1:])):
+                times = np.minimum(counts[chosen], rule.common + 1)
+                data = np.repeat(kinds[chosen], times).view(np.uint8).reshape(-1, 8)[:, :5]
+                yield pa.RecordBatch.from_arrays([pa.array([one]), pa.array([data.tobytes()])], ["part", "shingles"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held = None, []
+
+        def finish() -> pa.RecordBatch:
+            data = np.frombuffer(b"".join(held), np.uint8).reshape(-1, 5)
+            kinds, counts = np.unique(np.pad(data, ((0, 0), (0, 3))).view(np.uint64), return_counts=True)
+            often = counts > rule.common
+            return pa.RecordBatch.from_arrays(
+                [pa.array(kinds[often].astype(np.int64)), pa.array(counts[often])], ["shingle", "texts"])
+
+        for batch in batches:
+            for one, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if one != now and held:
+                    yield finish()
+                    held = []
+                now = one
+                held.append(data)
+        if held:
+            yield finish()
+
+    parts = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (sets.select("_text").mapInArrow(run, "part long, shingles binary")
+               .repartition("part").sortWithinPartitions("part").mapInArrow(count, "shingle long, texts long"))
+    found = counted.orderBy(F.desc("texts"), "shingle").limit(most).toArrow().column(0).to_numpy()
+    return np.sort(found.astype(np.uint64))
+
+
+def bitmap(shingles: np.ndarray) -> bytes:
+    """The parity of a set's number of shingles in each of at least as many bins, as whole words of 64 bits.
+
+    Two bitmaps differ in no more bits than their sets differ in shingles.
+    """
+    bins = 1 << max(len(shingles) - 1, 63).bit_length()
+    odd = np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -121,46 +162,114 @@ def _set_id(shingles: np.ndarray) -> int:
                           + np.uint64(len(shingles)))[0].view(np.int64))
 
 
-def signed_sets(documents: DataFrame, width: int, rule: Signatures) -> DataFrame:
-    """``_id``, ``n``, ``set`` and ``keys`` of the ``_id`` and ``_text`` columns."""
+def signed_sets(documents: DataFrame, width: int, rule: Signatures, common: np.ndarray) -> DataFrame:
+    """``_id``, ``n``, ``set``, ``bits`` and ``keys`` of the ``_id`` and ``_text`` columns."""
     small = rule.boundary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, ids, bits, keys = [], [], [], []
             for _, shingles in shingle_sets(batch.column(1), width):
                 n = len(shingles)
                 own = [np.zeros(0, np.uint64)]
                 if 0 < n <= small:
                     own.append(subset_keys(shingles, rule))
                 if n and rule.partners(n)[-1] > small:
-                    own.append(list_keys(shingles, rule))
+                    own.append(list_keys(shingles, rule, common))
                 sizes.append(n)
                 ids.append(_set_id(shingles))
+                bits.append(bitmap(shingles))
                 keys.append(np.concatenate(own).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(
                 np.concatenate(keys) if keys else np.zeros(0, np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), listed],
-                ["_id", "n", "set", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(bits, pa.binary()), listed], ["_id", "n", "set", "bits", "keys"])
 
     kind = documents.schema["_id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"_id {kind}, n long, set long, keys array<long>")
+    return documents.mapInArrow(run, f"_id {kind}, n long, set long, bits binary, keys array<long>")
+
+
+def in_tiles(rows: DataFrame, group: str, size: str, run: int) -> DataFrame:
+    """``rows`` once for each tile of its ``group`` that needs them, with the tile's runs ``a`` and ``b``.
 
+    The rows of a group are dealt into runs of about ``run`` by their ``set``, and every two
+    runs meet in a tile.  ``size`` is the number of rows in the group.
+    """
+    last = F.ceil(F.col(size) / run).cast("int") - 1
+    own = F.pmod(F.xxhash64("set", F.lit(run)), last + 1).cast("int")
+    # A tile of one run is part of the tiles it forms with others.
+    return (rows.withColumn("own", own).withColumn("last", last)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), "last"))).where("own != other OR last = 0")
+            .withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
+            .drop("own", "last", "other").repartition(group, "a", "b").sortWithinPartitions(group, "a", "b"))
+
+
+def _near(bits: np.ndarray, sizes: np.ndarray, rule: Signatures) -> np.ndarray:
+    """For each set the first one that it is tied to by bitmaps of linked sets."""
+    first, left = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(left) > 1:
+        seed, reached, left = left[0], [left[0]], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            apart = np.bitwise_count(bits[left] ^ bits[one]).sum(axis=1, dtype=np.int64)
+            near = (rule.den + rule.num) * apart <= (rule.den - rule.num) * (sizes[left] + sizes[one])
+            first[left[near]] = seed
+            reached += left[near].tolist()
+            left = left[~near]
+    return first
+
+
+def candidate_edges(listed: DataFrame, rule: Signatures, run: int = 4096) -> DataFrame:
+    """Edges ``u``, ``v`` that connect the sets of each list whose bitmaps allow a link.
+
+    ``listed`` has ``key``, ``often`` (the sets under that key), ``set``, ``n`` and ``bits``.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, held = None, []
+
+        def finish() -> pa.RecordBatch:
+            found = []
+            words = np.array([len(bits) // 8 for _, _, bits in held])
+            for width in np.unique(words):
+                # Linked sets have bitmaps of equal or double length; the longer are folded.
+                chosen = np.flatnonzero((words == width) | (words == 2 * width))
+                bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(held[i][2], np.uint64).reshape(-1, width))
+                                 for i in chosen])
+                ids, sizes = (np.array([held[i][k] for i in chosen]) for k in (0, 1))
+                first = _near(bits, sizes, rule)
+                tied = first != np.arange(len(first))
+                found.append(np.stack([ids[tied], ids[first[tied]]], axis=1))
+            found = np.concatenate(found)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["u", "v"])
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
+        for batch in batches:
+            for *key, one, n, bits in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != tile:
+                    if len(held) > 1:
+                        yield finish()
+                    tile, held = key, []
+                held.append((one, n, bits))
+        if len(held) > 1:
+            yield finish()
+
+    return in_tiles(listed, "key", "often", run).select("key", "a", "b", "set", "n", "bits").mapInArrow(
+        compare, "u long, v long")
+
+
+def candidate_groups(sets: DataFrame, rule: Signatures) -> DataFrame:
     """``node`` and ``component``: groups of sets between which there may be links."""
-    keyed = sets.groupBy("set").agg(F.first("keys").alias("keys")).select(
-        "set", F.explode("keys").alias("key"))
-    keyed = write_table(keyed, "keys")
-    shared = write_table(keyed.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-                         .where("least < most"), "shared-keys")
+    alone = sets.groupBy("set").agg(F.first("keys").alias("keys"), F.first("n").alias("n"),
+                                    F.first("bits").alias("bits"))
+    keyed = write_table(alone.select("set", F.explode("keys").alias("key")), "keys")
+    shared = write_table(keyed.groupBy("key").agg(F.count("*").alias("often")).where("often > 1"), "shared-keys")
     # Few keys are shared, so most rows of ``keyed`` need not be shuffled again.
     with filtered_joins(sets.sparkSession):
-        edges = write_table(keyed.join(shared.where("least < most"), "key").where("set != least").select(
-            F.col("set").alias("u"), F.col("least").alias("v")).distinct(), "candidates")
-    return components(edges)
+        listed = write_table(keyed.join(shared.where("often > 1"), "key"), "lists", keyed, shared)
+        edges = write_table(candidate_edges(listed.where("often > 1").join(
+            alone.select("set", "n", "bits"), "set"), rule).distinct(), "candidates", listed)
+    return components(edges, spent=True)
 
 
 def _linked(members: list[np.ndarray], rule: Signatures) -> np.ndarray:
@@ -197,26 +306,16 @@ def _linked(members: list[np.ndarray], rule: Signatures) -> np.ndarray:
 def exact_links(members: DataFrame, width: int, rule: Signatures, group: int) -> DataFrame:
     """Edges ``u``, ``v`` that connect exactly the linked sets of each candidate group.
 
-    ``members`` has ``set``, ``component``, ``place`` (its number in the group,
-    from 0), ``size`` (of the group) and ``_text``.  Large groups are cut into tiles: every two runs of
-    ``group`` members meet in one task, which reports a spanning forest.
+    ``members`` has ``set``, ``component``, ``size`` (of the group) and ``_text``.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [s.tobytes() for _, s in shingle_sets(batch.column(4), width)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array(packed, pa.binary())],
-                ["set", "component", "own", "last", "shingles"])
+            packed = [s.tobytes() for _, s in shingle_sets(batch.column(3), width)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary())],
+                                             ["set", "component", "size", "shingles"])
 
-    packed = members.select(
-        "set", "component", F.floor(F.col("place") / group).cast("int").alias("own"),
-        F.floor((F.col("size") - 1) / group).cast("int").alias("last"), "_text").mapInArrow(
-        pack, "set long, component long, own int, last int, shingles binary")
-    # A tile of one run is part of the tiles it forms with others.
-    tiled = (packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
-             .where("own != other OR last = 0")
-             .select("set", "component", "shingles", F.least("own", "other").alias("a"),
-                     F.greatest("own", "other").alias("b")))
+    packed = members.select("set", "component", "size", "_text").mapInArrow(
+        pack, "set long, component long, size long, shingles binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, ids, held = None, [], []
@@ -228,8 +327,8 @@ def exact_links(members: DataFrame, width: int, rule: Signatures, group: int) ->
                 [pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["u", "v"])
 
         for batch in batches:
-            for key, one, shingles in zip(zip(*(batch.column(k).to_pylist() for k in (1, 3, 4))),
-                                          batch.column(0).to_pylist(), batch.column(2)):
+            for key, one, shingles in zip(zip(*(batch.column(k).to_pylist() for k in (0, 1, 2))),
+                                          batch.column(3).to_pylist(), batch.column(4)):
                 if key != tile:
                     if len(held) > 1:
                         yield finish()
@@ -239,9 +338,8 @@ def exact_links(members: DataFrame, width: int, rule: Signatures, group: int) ->
         if len(held) > 1:
             yield finish()
 
-    keys = ["component", "a", "b"]
-    return (tiled.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(compare, "u long, v long"))
+    return in_tiles(packed, "component", "size", group).select(
+        "component", "a", "b", "set", "shingles").mapInArrow(compare, "u long, v long")
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
@@ -254,18 +352,17 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     with nothing.  Equal texts link.  ``key`` must be an integer.
     """
     rows = documents.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    signed = write_table(signed_sets(rows, width, rule), "sets")
+    signed = write_table(signed_sets(rows, width, rule, common_shingles(rows, width, rule)), "sets")
     sets = (signed.where("n > 0").groupBy("set").agg(F.min("_id").alias("_id")))
-    groups = candidate_groups(signed.where("n > 0").select("set", "keys"))
-    place = F.row_number().over(Window.partitionBy("component").orderBy("node")) - 1
+    groups = candidate_groups(signed.where("n > 0").select("set", "n", "bits", "keys"), rule)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    members = write_table(groups.withColumn("place", place.cast("long")).join(sizes, "component").join(
-        sets, groups["node"] == sets["set"]).select("set", "component", "place", "size", "_id"), "members")
+    members = write_table(groups.join(sizes, "component").join(sets, groups["node"] == sets["set"]).select(
+        "set", "component", "size", "_id"), "members")
     # Only texts of members are shuffled; the comparison holds for all of them.
     with filtered_joins(documents.sparkSession):
-        links = write_table(exact_links(members.where("place >= 0").join(rows, "_id"), width, rule, group),
-                            "links")
-    joined = components(links).select(F.col("node").alias("set"), "component")
+        links = write_table(exact_links(members.where("size > 1").join(rows, "_id"), width, rule, group),
+                            "links", members)
+    joined = components(links, spent=True).select(F.col("node").alias("set"), "component")
     # Components of sets, named by their smallest document.
     named = sets.join(joined, "set", "left").withColumn("component", F.coalesce("component", "set"))
     names = named.groupBy("component").agg(F.min("_id").alias("component_id"))

@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from phylloscope.llm.similarity import Signatures, list_keys, similar_documents, subset_keys
+from phylloscope.llm.similarity import (SHORT, Signatures, bitmap, common_shingles, list_keys, similar_documents,
+                                        subset_keys)
 
 
 def shingles(text):
@@ -67,5 +68,19 @@ def test_linked_sets_share_a_key(rule):
         base = np.unique(rng.integers(0, 2 ** 64, size + other + 1, dtype=np.uint64))
         rng.shuffle(base)
         a, b = np.sort(base[:size]), np.sort(base[size - shared:size - shared + other])
-        keys = subset_keys if max(size, other) <= small else list_keys
+        common = np.sort(rng.choice(base, len(base) // 2) >> SHORT)
+        keys = subset_keys if max(size, other) <= small else lambda s, rule: list_keys(s, rule, common)
         assert np.intersect1d(keys(a, rule), keys(b, rule)).size, (size, other)
+        # A longer bitmap is folded to the length of the shorter one.
+        short, long = sorted((np.frombuffer(bitmap(s), np.uint64) for s in (a, b)), key=len)
+        apart = np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum()
+        assert apart <= size + other - 2 * shared and len(long) <= 2 * len(short)
+
+
+def test_common_shingles_are_those_of_many_texts(spark):
+    texts = [f"all of them say this {i} and go on {i} {i}" for i in range(40)] + ["said once or twice"] * 2
+    frame = spark.createDataFrame([(t,) for t in texts], "_text string")
+    # "all of them", "of them say", "them say this" and "and go on".
+    assert len(common_shingles(frame, 3, Signatures())) == 4
+    assert len(common_shingles(frame, 3, Signatures(common=40))) == 0
+    assert len(common_shingles(frame, 3, Signatures(), most=2)) == 2
