@@ -195,12 +195,15 @@ def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text
               most: int = LEARNING_ROWS) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose score reaches ``threshold``.
 
-    Only labelled rows are read to learn, and rows are filtered where they are scored.
+    Only labelled rows are read to learn, and rows are filtered where they are scored.  Without
+    labelled rows nothing is known about quality, and all rows are kept.
     """
     chosen = learning_rows(labels, key, label, folds, held_out, most)
     # Ids and labels only, about ``most`` rows of them.
     learning = documents.join(F.broadcast(chosen), documents[key] == chosen["_id"], "left_semi")
     model = fit(text_statistics(learning, key, text), chosen)
+    if not model.weights.any():
+        return documents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -120,7 +120,14 @@ def find_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]
     spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    known = sorted(spans)
+    # Stretches of text that spans cover, in order; candidates come in order too, so each is passed once.
+    covered: list[list[int]] = []
+    for start, end, _ in sorted(spans):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
+    at = 0
     if SENSITIVE.search(text):
         for match in CANDIDATE.finditer(text):
             start, end = match.span()
@@ -128,8 +135,10 @@ def find_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, int]]
                 if len(name[0]) > 16 and novelty.pair_bits(name[0]) >= PAIR_BITS:
                     break  # a key with "=" in it
                 start = name.end()
-            if (not SENSITIVE.search(text, max(0, match.start() - NEAR), start)
-                    or any(a < end and start < b for a, b, _ in known)):
+            while at < len(covered) and covered[at][1] <= start:
+                at += 1
+            if (at < len(covered) and covered[at][0] < end
+                    or not SENSITIVE.search(text, max(0, match.start() - NEAR), start)):
                 continue
             if novelty.is_key(*surroundings(text, start, end)):
                 spans.append((start, end, 3))

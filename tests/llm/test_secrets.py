@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 from phylloscope.llm import secrets
 
 KEY = "q8Zr4VtK2mXw9LpB7sYd3Nf"
@@ -61,3 +65,38 @@ def test_rows(spark):
     assert [r.text for r in cleaned.orderBy("doc_id").collect()] == [
         None, "", "x" * 100_000 + " [secret]", "[secret]", "[secret]"]
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def plain_spans(text):
+    """Spans of the three known formats, by a scan of their own."""
+    found = [(m.start(), m.end(), "assign") for m in re.finditer(
+        r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        text, re.IGNORECASE | re.ASCII) if len(m[1]) > 5]
+    found += [(m.start(), m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
+    found += [(m.start(), m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
+    return sorted(found)
+
+
+def test_known_formats_equal_a_plain_scan():
+    rng = random.Random(1)
+    parts = ["token", "Secret", "api_key", "passwd", "=", ":", " ", '"', "AKIA", "ABCDEFGH12345678", "0123456789abcdef",
+             "ß", "x.y", "bearer", KEY]
+    for _ in range(400):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 40)))
+        found = [(a, b, secrets.KINDS[k]) for a, b, k in secrets.find_spans(text, secrets.Novelty())]
+        assert sorted(s for s in found if s[2] != "novel") == plain_spans(text)
+        # Novel spans touch no others.
+        assert all(b <= c for (_, b, k), (c, _, m) in zip(found, found[1:]) if "novel" in (k, m))
+
+
+def test_time_grows_with_the_length():
+    novelty = secrets.Novelty()
+
+    def seconds(count):
+        text = "token=abcdefgh1 " * count
+        started = time.process_time()
+        assert len(secrets.find_spans(text, novelty)) == count
+        return time.process_time() - started
+
+    seconds(2_000)
+    assert seconds(32_000) < 10 * seconds(8_000)
