@@ -3,6 +3,10 @@
 Stages, in order: drop texts of poor quality, keep one of each group of similar
 documents, drop documents that hold benchmark passages, remove secrets, and
 encode the rest.  Each stage works on all rows that the one before it kept.
+
+NULL and empty texts are documents too: the quality stage scores them like any
+text, and the other stages keep them as they are.  Repeated texts are similar, so
+one of them stays.  An empty table stays empty, and other columns are left alone.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if no document has a label."""
     configure(spark)
     return quality_model.keep_good(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
@@ -41,9 +45,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced and ``n_chars`` brought up to date."""
+    """All documents, with secrets in their texts replaced and ``n_chars``, if there, brought up to date."""
     configure(spark)
     cleaned = secrets.redact(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
