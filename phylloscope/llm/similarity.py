@@ -77,7 +77,8 @@ def list_keys(shingles: np.ndarray, rule: Signatures, common: np.ndarray) -> np.
 
     Any order that is the same for all sets gives right results.
     """
-    often = np.isin(shingles >> SHORT, common)
+    short = shingles >> SHORT
+    often = np.append(common, ~np.uint64(0))[np.searchsorted(common, short)] == short
     return tokens.mix(np.concatenate([shingles[~often], shingles[often]])[:rule.lists(len(shingles))])
 
 
