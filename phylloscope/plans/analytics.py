@@ -102,11 +102,10 @@ def approx_distinct_paths_daily(spark: SparkSession, tables_dir: str) -> DataFra
     return A.approx_distinct_paths_daily(observations)
 
 
-def scan_run(spark: SparkSession, tables_dir: str, run_id: str | None = None,
-             all_runs: bool = False) -> DataFrame:
-    """Predictions of one run; the latest run when none is named."""
-    predictions, runs = _read(spark, tables_dir, "predictions", "runs")
-    return S.scan_run(predictions, runs, run_id=run_id, all_runs=all_runs)
+def scan_run(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Predictions of one run, or of all runs when none is named."""
+    (predictions,) = _read(spark, tables_dir, "predictions")
+    return S.scan_run(predictions, run_id)
 
 
 def latest_run_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,2 @@
--- Predictions of the most recently started run.
-SELECT p.* FROM predictions p
-WHERE p.run_id = (SELECT run_id FROM runs ORDER BY started_at DESC NULLS LAST, run_id DESC LIMIT 1)
+-- Predictions of all runs.
+SELECT * FROM predictions

@@ -77,23 +77,9 @@ def latest_run_id(runs: DataFrame) -> DataFrame:
     return latest_run(runs).select("run_id")
 
 
-def scan_run(predictions: DataFrame, runs: DataFrame | None = None,
-             run_id: str | None = None, all_runs: bool = False) -> DataFrame:
-    """The predictions of one run as the analytics queries read them.
-
-    ``run_id`` picks a run by exact id.  Without one, the latest run of
-    ``runs`` is used; ``all_runs=True`` returns the whole table instead.
-    Exact repeats are kept.
-    """
-    if all_runs:
-        return predictions
-    if run_id is not None:
-        return run_filter(predictions, run_id)
-    if runs is None:
-        raise ValueError("runs is needed to pick the latest run")
-    # One row, so the broadcast is bounded by construction.
-    chosen = F.broadcast(latest_run_id(runs))
-    return predictions.join(chosen, "run_id", "left_semi").select(*predictions.columns)
+def scan_run(predictions: DataFrame, run_id: str | None = None) -> DataFrame:
+    """The predictions of one run, by its exact id, or of all runs; exact repeats are kept."""
+    return run_filter(predictions, run_id)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

@@ -30,25 +30,17 @@ def stable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def once_per_path(spark: SparkSession, tables_dir: str, done_table: str | None = None
                   ) -> DataFrame:
-    """Each path's first stable moment, with the set of done paths kept in a table.
+    """Each path's first stable moment, with the done paths and their observations kept in a table.
 
-    Paths already in ``done_table`` are never queued again, even when they
-    change later; newly stable paths are appended to it.  Starting again on
-    the same table therefore neither repeats nor loses a path.  If rows that
-    arrived late show an earlier stable moment of a done path, it takes the place
-    of the one known before.
+    A done path is never queued again, even when it changes later.  Starting
+    again on the same ``done_table`` takes the new observations in with those kept
+    there.  If rows that arrived late show that a path was still changing, or was
+    stable earlier, its moment is corrected or withdrawn: the result is that of all rows at once.
     """
     (observations,) = _read(spark, tables_dir, "file_observations")
     done_path = done_table or f"{fresh_dir(spark, 'once_per_path')}/done"
-    first = S.once_per_path(S.stable_files(observations))
-    if C._exists(spark, done_path):
-        known = spark.read.parquet(done_path)
-        first = first.join(known, (known["path"] == first["path"])
-                           & (known["ready_at"] <= first["ready_at"]), "left_anti")
-    first.write.mode("append").parquet(done_path)
-    earliest = F.min(F.struct(*S.ONCE_COLUMNS[1:])).alias("_first")
-    return (spark.read.parquet(done_path).groupBy("path").agg(earliest)
-            .select("path", *[f"_first.{c}" for c in S.ONCE_COLUMNS[1:]]))
+    W.take_in(observations, W.next_batch(spark, done_path), done_path)
+    return W.handed_off(spark, done_path).select(*S.ONCE_COLUMNS)
 
 
 def _result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

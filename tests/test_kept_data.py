@@ -81,3 +81,15 @@ def test_a_late_row_moves_a_done_path_to_its_earlier_stable_moment(spark, scratc
     (second,) = queue("with_late_rows", [4, 6, 8, 10, 12, 14])
     assert second.ready_at < first.ready_at
     assert queue("later_only", [30, 32, 34, 36]) == [second]
+
+
+def test_late_rows_withdraw_a_done_moment(spark, scratch):
+    at = lambda second: datetime(2024, 5, 1, 12, 0, second)
+    def queue(folder, rows):
+        spark.createDataFrame([("/in/a.png", size, size, at(s)) for s, size in rows], schemas.FILE_OBSERVATIONS) \
+            .write.parquet(f"{scratch}/{folder}/file_observations.parquet")
+        return [r.ready_at for r in jobs.once_per_path(spark, f"{scratch}/{folder}", f"{scratch}/done").collect()]
+    assert queue("on_time", [(1, 5), (5, 5)]) == [at(5)]
+    # The file was still growing in between.
+    assert queue("late", [(3, 4)]) == []
+    assert queue("later", [(12, 6), (20, 6)]) == [at(20)]

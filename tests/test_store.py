@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from phylloscope import schemas
+from phylloscope.operators.integrity import purge_runs
 from phylloscope.plans import store as jobs
+from phylloscope.plans.review import apply_review_decisions
 from phylloscope.sinks import lineage as store_sink
-from phylloscope.sources.tables import read_lineage
+from phylloscope.sources.tables import conform, read_lineage
 
 KEYS = {"runs": "run_id", "files": "file_id", "predictions": "prediction_id",
         "errors": "error_id", "review_flags": "review_id"}
@@ -63,3 +67,35 @@ def test_lineage_sql_binds_parameters(spark, sf001):
                               {"run": "no-such-run"})
     assert df.first().n == 0
     assert jobs.lineage_sql(spark, sf001).count() == tables["runs"].count()
+
+
+def test_purge_in_place_removes_partitions(spark, scratch):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in schemas.LINEAGE.items()}
+    tables["runs"] = conform(spark.createDataFrame([("keep",), ("drop",)], "run_id string"), "runs")
+    tables["files"] = conform(spark.createDataFrame([("keep", 1), ("drop", 2)], "run_id string, file_id long"), "files")
+    store_sink.write_store(spark, f"{scratch}/store", tables)
+    survivors, _ = purge_runs(store_sink.read_store_tables(spark, f"{scratch}/store"),
+                              spark.createDataFrame([("drop",)], "run_id string"))
+    store_sink.write_store(spark, f"{scratch}/store", survivors)
+    for name in ("runs", "files"):
+        assert [f for f in os.listdir(f"{scratch}/store/{name}") if f.startswith("run_id")] == ["run_id=keep"]
+        assert store_sink.read_store(spark, f"{scratch}/store", name).count() == 1
+
+
+def test_only_changed_runs_are_written_again(spark, sf0001, scratch):
+    store, table = f"{scratch}/store", f"{scratch}/store/review_flags"
+    files = lambda: {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+                     for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    first = apply_review_decisions(spark, sf0001, store).toPandas()
+    written = files()
+    again = apply_review_decisions(spark, sf0001, store).toPandas()
+    assert files() == written
+    key = "review_id"
+    pd.testing.assert_frame_equal(first.sort_values(key, ignore_index=True), again.sort_values(key, ignore_index=True))
+    # A change in one run leaves the files of all others as they are.
+    flags = store_sink.read_store(spark, store, "review_flags")
+    run = flags.where("run_id IS NOT NULL").first().run_id
+    edited = flags.withColumn("human_label", F.when(F.col("run_id") == run, "edited").otherwise(F.col("human_label")))
+    store_sink.replace_rows(spark, store, "review_flags", edited)
+    assert {path for path in files().keys() ^ written.keys()} and all(
+        run in path for path in files().keys() ^ written.keys())
