@@ -143,6 +143,29 @@ def list_directories(spark: SparkSession, directories: Iterable[str],
     return listing.repartition("path").mapInPandas(read_batch, schema)
 
 
+def list_paths(paths: DataFrame) -> DataFrame:
+    """An inbox listing, content included, of the files that the column ``path`` names.
+
+    A file that is gone or cannot be read has size 0 and NULL content.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                filesystem, local = _filesystem(path)
+                info = filesystem.get_file_info(local)
+                try:
+                    with filesystem.open_input_stream(local) as handle:
+                        content = handle.read()
+                except OSError:
+                    content = None
+                rows.append((path, path.rpartition("/")[0], False, int(info.size or 0),
+                             pd.Timestamp((info.mtime_ns or 0) // 1000, unit="us", tz="UTC"), content))
+            yield pd.DataFrame(rows, columns=schemas.INBOX_FILES.names)
+
+    return paths.select("path").distinct().mapInPandas(read, schemas.INBOX_FILES)
+
+
 def from_binary_files(files: DataFrame) -> DataFrame:
     """An inbox listing from Spark's ``binaryFile`` source (batch or stream).
 
