@@ -127,9 +127,10 @@ def _parse(data: bytes) -> tuple[dict[str, str], bytes, int]:
     if length < 0 or data[stop:stop + 4] != HEADER_END:
         raise ValueError("record is cut short")
     block = data[end + 4:stop]
-    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if fields.get("warc-type") == "response" and stated:
-        if digest(block.partition(HEADER_END)[2]) != stated:
+    # Other archives may use other algorithms, or write SHA-1 in lower case or hexadecimal.
+    algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    if fields.get("warc-type") == "response" and algorithm.lower() == "sha1" and len(stated) == 32:
+        if digest(block.partition(HEADER_END)[2]) != stated.upper():
             raise ValueError("payload does not match its digest")
     return fields, block, stop + 4
 

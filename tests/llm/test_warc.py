@@ -43,6 +43,18 @@ def test_plain_records_are_read():
     assert read(b"") == []
 
 
+def test_digests_of_other_archives_are_not_damage():
+    import gzip
+    import re
+    (member,) = members(["payload"])
+    plain = gzip.decompress(member)
+    kinds = lambda record: [f["warc-type"] if f else "gap" for _, _, f, _ in read(record)]
+    stated = re.search(rb"sha1:\w{32}", plain)[0]
+    for other in (b"sha256:" + b"0" * 64, stated.lower(), b"SHA1:" + stated[5:]):
+        assert kinds(plain.replace(stated, other)) == ["response"]
+    assert "response" not in kinds(plain.replace(stated, b"sha1:" + b"A" * 32))
+
+
 def test_rows_round_trip(spark, scratch):
     pages = [(1, "u", "same"), (2, None, "same"), (9, "u", "same"), (3, "u", None), (4, "u", ""),
              (5, "u", "ñ" * 300_000), (6, "\r\n", "\r\n\r\n")]
