@@ -1,9 +1,14 @@
 """Write web pages as WARC archives and read archives back, damaged ones included.
 
-Each record is a gzip member of its own.  The reader checks every member and
-record.  Where a check fails it searches on for the next gzip member or version
-line that holds a valid record, recovers the records from there on, and reports
-the bytes in between as a gap.
+Each record is written as a gzip member of its own.  The reader checks every
+member and record.  Where a check fails it searches on for the next gzip member or
+version line that holds a valid record, recovers the records from there on, and
+reports the bytes in between as a gap.
+
+Archives of other writers may hold many records in a member.  A damaged record
+then costs only itself: the search goes on in the unpacked bytes.  Where the packed
+bytes are damaged, the records before the damage are kept and the member is reported
+as a gap as well.
 """
 
 from __future__ import annotations
@@ -115,6 +120,15 @@ class _Window:
         return self.block[at - self.start:at - self.start + length]
 
 
+def _payload_matches(fields: dict[str, str], block: bytes) -> bool | None:
+    """Whether a response's payload has the digest that its header states; None where that can't be told."""
+    # Other archives may use other algorithms, or write SHA-1 in lower case or hexadecimal.
+    algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    if fields.get("warc-type") != "response" or algorithm.lower() != "sha1" or len(stated) != 32:
+        return None
+    return digest(block.partition(HEADER_END)[2]) == stated.upper()
+
+
 def _parse(data: bytes) -> tuple[dict[str, str], bytes, int]:
     """Header fields, block and length of the record at the start of ``data``; ValueError if invalid."""
     end = data.find(HEADER_END)
@@ -127,83 +141,146 @@ def _parse(data: bytes) -> tuple[dict[str, str], bytes, int]:
     if length < 0 or data[stop:stop + 4] != HEADER_END:
         raise ValueError("record is cut short")
     block = data[end + 4:stop]
-    # Other archives may use other algorithms, or write SHA-1 in lower case or hexadecimal.
-    algorithm, _, stated = fields.get("warc-payload-digest", "").partition(":")
-    if fields.get("warc-type") == "response" and algorithm.lower() == "sha1" and len(stated) == 32:
-        if digest(block.partition(HEADER_END)[2]) != stated.upper():
-            raise ValueError("payload does not match its digest")
+    if _payload_matches(fields, block) is False:
+        raise ValueError("payload does not match its digest")
     return fields, block, stop + 4
 
 
-def _member(window: _Window, at: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
-    """Records that start at byte ``at`` and where they end; ValueError if they are invalid."""
-    head = window.read(at, 7)
-    if head.startswith(MEMBER):
-        unpacker, parts, place, step = zlib.decompressobj(31), [], at, 1 << 14
+class _Member:
+    """The unpacked pieces of a gzip member; afterwards ``place`` is its end and ``damage`` what is wrong."""
+
+    def __init__(self, window: _Window, at: int) -> None:
+        self.window, self.place, self.damage, self.cut = window, at, "", False
+
+    def __iter__(self) -> Iterator[bytes]:
+        unpacker, step = zlib.decompressobj(31), 1 << 14
         while not unpacker.eof:
-            piece = window.read(place, step)
+            piece, before = self.window.read(self.place, step), unpacker.copy()
             if not piece:
-                raise ValueError("member is cut short")
+                self.damage, self.cut = "member is cut short", True
+                return
             try:
-                parts.append(unpacker.decompress(piece))
+                data = unpacker.decompress(piece)
             except zlib.error as error:
-                raise ValueError(str(error)) from error
-            place, step = place + len(piece), min(2 * step, BLOCK)
-        data, found, done = b"".join(parts), [], 0
-        while done < len(data):
-            fields, block, length = _parse(data[done:] if done else data)
-            found.append((fields, block))
-            done += length
-        if not found:
-            raise ValueError("empty member")
-        return found, place - len(unpacker.unused_data)
-    if head != VERSION:
+                self.damage = str(error)
+                yield from self._sound(before, piece)
+                return
+            self.place, step = self.place + len(piece) - len(unpacker.unused_data), min(2 * step, 1 << 18)
+            yield data
+
+    @staticmethod
+    def _sound(unpacker, piece: bytes) -> Iterator[bytes]:
+        """What can be unpacked of a piece before its damage, which is found by halving."""
+        done, step = 0, len(piece)
+        while step > 1:
+            step = (step + 1) // 2
+            trial = unpacker.copy()
+            try:
+                data = trial.decompress(piece[done:done + step])
+            except zlib.error:
+                continue
+            unpacker, done = trial, done + step
+            yield data
+
+
+class _Unpacked:
+    """Forward access to a member's unpacked bytes, which keeps only those from the last place read."""
+
+    def __init__(self, window: _Window, at: int, size: int) -> None:
+        self.pieces, self.size, self.start, self.held = iter(_Member(window, at)), size, 0, bytearray()
+
+    def read(self, at: int, length: int) -> bytes:
+        while self.start + len(self.held) < min(at + length, self.size):
+            self.held += next(self.pieces)
+        del self.held[:at - self.start]
+        self.start = at
+        return bytes(self.held[:length])
+
+
+def _members_records(window: _Window, at: int) -> Iterator[tuple[int, dict[str, str] | None, bytes | str]]:
+    """(end, fields, block) of each record in the member at ``at`` and (end, None, reason) of gaps between them.
+
+    ValueError at the end if the member is damaged or has no sound record.  The record that the
+    damage touches is lost.  Damage may also have changed bytes before the place where it shows,
+    so only records whose payload matches a digest are kept then.
+    """
+    member = _Member(window, at)
+    size = sum(map(len, member))
+    gaps, found = [], False
+    for start, stop, fields, block in _walk(_Unpacked(window, at, size), (VERSION,)):
+        if member.damage and stop == size:
+            break
+        if fields and member.damage and not member.cut and not _payload_matches(fields, block):
+            fields, block = None, "no digest proves the record"
+        if fields is None:
+            gaps.append((member.place, None, f"{block} (unpacked bytes {start} to {stop})"))
+            continue
+        yield from gaps
+        yield member.place, fields, block
+        gaps, found = [], True
+    if found:
+        yield from gaps
+    if member.damage or not found:
+        raise ValueError(member.damage or (gaps[0][2] if gaps else "empty member"))
+
+
+def _record(window: _Window | _Unpacked, at: int) -> tuple[int, dict[str, str], bytes]:
+    """(end, fields, block) of the record whose version line is at ``at``; ValueError if it is invalid."""
+    if window.read(at, len(VERSION)) != VERSION:
         raise ValueError("neither a member nor a version line")
     length = 1 << 16
     while True:
         data = window.read(at, length)
         try:
             fields, block, used = _parse(data)
-            return [(fields, block)], at + used
+            return at + used, fields, block
         except ValueError:
             end = data.find(HEADER_END)
             digits = data[:end].lower().partition(b"content-length:")[2].split(b"\r\n")[0].strip()
             needed = end + 8 + int(digits) if end >= 0 and digits.isdigit() else 0
-            if needed <= len(data) or at + length >= window.size:
+            if needed <= len(data) or at + needed > window.size:
                 raise
             length = needed
 
 
-def _next_start(window: _Window, at: int) -> int:
-    """The next byte from ``at`` on where a member or version line may start, or the file's end."""
+def _next_start(window: _Window | _Unpacked, at: int, marks: tuple[bytes, ...]) -> int:
+    """The next byte from ``at`` on where one of ``marks`` stands, or the end."""
     while at < window.size:
         data = window.read(at, BLOCK)
-        found = [p for p in (data.find(MEMBER), data.find(VERSION)) if p >= 0]
+        found = [p for p in map(data.find, marks) if p >= 0]
         if found:
             return at + min(found)
         at += max(1, len(data) - len(VERSION) + 1)
     return window.size
 
 
-def salvage(file, size: int) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
-    """(start, end, fields, block) of each record, and (start, end, None, reason) of each gap."""
-    window, at, gap, reason = _Window(file, size), 0, None, ""
-    while at < size:
+def _walk(window: _Window | _Unpacked,
+          marks: tuple[bytes, ...]) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
+    """Records and gaps in order; ``marks`` are the bytes with which records may start."""
+    at, gap, reason = 0, None, ""
+    while at < window.size:
+        packed = MEMBER in marks and window.read(at, len(MEMBER)) == MEMBER
         try:
-            found, end = _member(window, at)
+            for end, fields, block in _members_records(window, at) if packed else [_record(window, at)]:
+                if gap is not None:
+                    yield gap, at, None, reason
+                    gap = None
+                yield at, end, fields, block
+            at = end
         except ValueError as error:
             if gap is None:
                 gap, reason = at, str(error)
-            at = _next_start(window, at + 1)
-            continue
-        if gap is not None:
-            yield gap, at, None, reason
-            gap = None
-        for fields, block in found:
-            yield at, end, fields, block
-        at = end
+            at = _next_start(window, at + 1, marks)
     if gap is not None:
-        yield gap, size, None, reason
+        yield gap, window.size, None, reason
+
+
+def salvage(file, size: int) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
+    """(start, end, fields, block) of each record, and (start, end, None, reason) of each gap.
+
+    Records that share a member have its start and end.
+    """
+    return _walk(_Window(file, size), (MEMBER, VERSION))
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:

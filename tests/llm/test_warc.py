@@ -55,6 +55,48 @@ def test_digests_of_other_archives_are_not_damage():
     assert "response" not in kinds(plain.replace(stated, b"sha1:" + b"A" * 32))
 
 
+def shared_member(texts, change=lambda i, record: record):
+    """Many records in one gzip member, as some crawlers write them."""
+    import gzip
+    return gzip.compress(b"".join(change(i, gzip.decompress(m)) for i, m in enumerate(members(texts))))
+
+
+def outcome(data):
+    return [f["warc-record-id"][-2] if f else "gap" for _, _, f, _ in read(data)]
+
+
+def test_a_damaged_record_costs_only_itself_in_a_shared_member():
+    texts = ["one", "two " * 50_000, "three", "", "five"]
+    whole = shared_member(texts)
+    assert outcome(whole) == list("01234")
+    assert [b.partition(b"\r\n\r\n")[2].decode() for *_, b in read(whole)] == texts
+    # Damage made up for the test: a changed payload, and a length that is far too large.
+    changed = shared_member(texts, lambda i, r: r.replace(b"two two", b"two twO", 1) if i == 1 else r)
+    assert outcome(changed + whole) == ["0", "gap", "2", "3", "4", *"01234"]
+    longer = shared_member(texts, lambda i, r: r.replace(b"\r\nContent-Length: ", b"\r\nContent-Length: 99") if i == 2 else r)
+    assert outcome(longer) == ["0", "1", "gap", "3", "4"]
+    first = shared_member(texts, lambda i, r: r[3:] if i == 0 else r)
+    assert outcome(first) == ["gap", "1", "2", "3", "4"]
+
+
+def test_records_before_damaged_packed_bytes_are_kept():
+    import random
+    noise = random.Random(4)
+    texts = ["".join(noise.choices("abcdefgh ", k=30_000)) for _ in range(5)]
+    whole, after = shared_member(texts), members(["later"])[0]
+    cut = outcome(whole[:len(whole) // 2])
+    assert cut == ["0", "1", "gap"]
+    assert outcome(whole[:len(whole) // 2] + after)[:3] == ["0", "1", "gap"]
+    assert read(whole[:len(whole) // 2] + after)[-1][3].endswith(b"later")
+    for place in (len(whole) // 2, len(whole) * 4 // 5, len(whole) - 6):
+        bad = bytearray(whole)
+        bad[place] ^= 255
+        found = read(bytes(bad) + after)
+        kept = [b.partition(b"\r\n\r\n")[2].decode() for _, _, f, b in found if f]
+        assert kept[-1] == "later" and set(kept[:-1]) <= set(texts) and texts[:2] == kept[:2]
+        assert any(f is None for _, _, f, _ in found)
+
+
 def test_rows_round_trip(spark, scratch):
     pages = [(1, "u", "same"), (2, None, "same"), (9, "u", "same"), (3, "u", None), (4, "u", ""),
              (5, "u", "ñ" * 300_000), (6, "\r\n", "\r\n\r\n")]
