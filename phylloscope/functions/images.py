@@ -4,12 +4,14 @@ PNG headers sit at fixed offsets and are read with built-in binary functions.
 JPEG frames must be found by walking the segment chain, whose length is not
 known in advance, so that walk is a small Arrow-batched pandas UDF.  It sees the
 leading bytes of files that start like a JPEG, and the whole file only if no
-frame is found in them.  No pixels are decoded.
+frame is found in them.  No pixels are decoded.  Files in storage need not be read
+whole: :func:`header_excerpt` seeks to the few bytes that these checks look at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column
@@ -52,30 +54,54 @@ def _uint(content: Column, pos: int, length: int) -> Column:
     return F.conv(_bytes_at(content, pos, length), 16, 10).cast("long")
 
 
-def jpeg_frame_of(data: bytes | None) -> tuple[int, int, int] | None:
-    """Walk a JPEG's segments to its first start-of-frame; ``(width, height, components)`` or None."""
-    if data is None:
-        return None
-    n = len(data)
-    if n < 2 or data[0] != 0xFF or data[1] != 0xD8:
+def _frame_segment(read: Callable[[int, int], bytes]) -> bytes | None:
+    """The first ten bytes of a JPEG's first start-of-frame segment, found by walking its segments.
+
+    ``read(at, length)`` gives the file's bytes there, fewer at its end.
+    """
+    if read(0, 2) != b"\xff\xd8":
         return None
     p = 2
-    while p + 3 < n:
-        if data[p] != 0xFF:
-            return None
-        marker = data[p + 1]
-        if marker == _START_OF_SCAN:
+    while True:
+        start = read(p, 10)
+        if len(start) < 4 or start[0] != 0xFF or start[1] == _START_OF_SCAN:
             return None
-        if 0xC0 <= marker <= 0xCF and marker not in _NOT_FRAME:
-            if p + 9 >= n:
-                return None
-            height = (data[p + 5] << 8) | data[p + 6]
-            width = (data[p + 7] << 8) | data[p + 8]
-            if width <= 0 or height <= 0:
-                return None
-            return width, height, data[p + 9]
-        p += 2 + ((data[p + 2] << 8) | data[p + 3])
-    return None
+        if 0xC0 <= start[1] <= 0xCF and start[1] not in _NOT_FRAME:
+            return start if len(start) == 10 else None
+        p += 2 + ((start[2] << 8) | start[3])
+
+
+def jpeg_frame_of(data: bytes | None) -> tuple[int, int, int] | None:
+    """``(width, height, components)`` of a JPEG's first start-of-frame, or None."""
+    start = _frame_segment(lambda at, length: data[at:at + length]) if data else None
+    if start is None:
+        return None
+    height, width = (start[5] << 8) | start[6], (start[7] << 8) | start[8]
+    return (width, height, start[9]) if width > 0 and height > 0 else None
+
+
+def header_excerpt(file: BinaryIO) -> bytes:
+    """A few bytes with the same header facts as the whole of a seekable file.
+
+    Those of a JPEG are its start and its frame segment; the segments before that are skipped, not
+    read.  Reads that follow closely on each other take twice as much each time, so that a file of
+    very many small segments needs few requests.
+    """
+    start, held, ahead = 0, b"", 512
+
+    def read(at: int, length: int) -> bytes:
+        nonlocal start, held, ahead
+        if at + length > start + len(held):
+            close = 0 < at <= start + len(held) + ahead
+            ahead = min(2 * ahead, 1 << 20) if close else 512
+            file.seek(at)
+            start, held = at, file.read(ahead)
+        return held[at - start:at - start + length]
+
+    leading = read(0, 26)  # all that a PNG header needs
+    if not leading.startswith(b"\xff\xd8"):
+        return leading
+    return leading[:2] + (_frame_segment(read) or b"")
 
 
 def _frames(found: list[tuple[int, int, int] | None]) -> pd.DataFrame:

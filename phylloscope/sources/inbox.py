@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from phylloscope import schemas
 from phylloscope.functions import paths
+from phylloscope.functions.images import header_excerpt
 from phylloscope.functions.ordering import sequence_numbers
 
 
@@ -84,18 +85,30 @@ def _filesystem(uri: str):
     return pafs.LocalFileSystem(), uri
 
 
+def _file_bytes(uri: str, headers_only: bool) -> bytes | None:
+    """A file's bytes or its header excerpt; None if it can't be read."""
+    filesystem, path = _filesystem(uri)
+    try:
+        if headers_only:
+            with filesystem.open_input_file(path) as handle:
+                return header_excerpt(handle)
+        with filesystem.open_input_stream(path) as handle:
+            return handle.read()
+    except OSError:
+        return None
+
+
 def list_directories(spark: SparkSession, directories: Iterable[str],
-                     with_content: bool = False) -> DataFrame:
+                     with_content: bool = False, headers_only: bool = False) -> DataFrame:
     """List directories on the executors into an inbox listing.
 
     Each directory is listed by one task with ``pyarrow.fs`` (hidden and
     empty files included; a missing directory gives no rows).  File bytes,
     when asked for, are read in a second step spread over tasks by path, so
-    a directory holding a large share of the files is not read by one task.
-    Unreadable files get NULL content.
+    a directory holding a large share of the files is not read by one task
+    (see :func:`read_content`, also for ``headers_only``).
     """
-    schema = schemas.INBOX_FILES
-    meta = T.StructType([f for f in schema.fields if f.name != "content"])
+    meta = T.StructType([f for f in schemas.INBOX_FILES.fields if f.name != "content"])
     dirs = spark.createDataFrame([(d,) for d in directories], "inbox_dir string")
     dirs = dirs.repartition(max(1, dirs.count()), "inbox_dir")
 
@@ -122,31 +135,33 @@ def list_directories(spark: SparkSession, directories: Iterable[str],
             yield pd.DataFrame(rows, columns=meta.names)
 
     listing = dirs.mapInPandas(list_batch, meta)
-    if not with_content:
+    if not (with_content or headers_only):
         return listing.withColumn("content", F.lit(None).cast("binary"))
+    return read_content(listing, headers_only)
+
 
+def read_content(listing: DataFrame, headers_only: bool = False) -> DataFrame:
+    """``listing`` with the bytes of its files as ``content``, read by tasks that share them by path.
+
+    With ``headers_only``, content is an excerpt of at most 26 bytes from which validation and
+    header facts come out the same, and image data is not read from storage; a model that looks
+    at pixels needs the whole files.  Directories and unreadable files get NULL content.
+    """
     def read_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            contents = []
-            for path, is_dir in zip(pdf["path"], pdf["is_dir"]):
-                data = None
-                if not is_dir:
-                    filesystem, local = _filesystem(path)
-                    try:
-                        with filesystem.open_input_stream(local) as handle:
-                            data = handle.read()
-                    except OSError:
-                        data = None
-                contents.append(data)
-            yield pdf.assign(content=contents)
-
-    return listing.repartition("path").mapInPandas(read_batch, schema)
-
-
-def list_paths(paths: DataFrame) -> DataFrame:
+            yield pdf.assign(content=[None if is_dir else _file_bytes(path, headers_only)
+                                      for path, is_dir in zip(pdf["path"], pdf["is_dir"])])
+
+    narrow = listing.drop("content")
+    schema = T.StructType([*narrow.schema.fields, T.StructField("content", T.BinaryType())])
+    return narrow.repartition("path").mapInPandas(read_batch, schema)
+
+
+def list_paths(paths: DataFrame, headers_only: bool = False) -> DataFrame:
     """An inbox listing, content included, of the files that the column ``path`` names.
 
-    A file that is gone or cannot be read has size 0 and NULL content.
+    A file that is gone or cannot be read has size 0 and NULL content.  ``headers_only`` is
+    that of :func:`read_content`.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -154,13 +169,9 @@ def list_paths(paths: DataFrame) -> DataFrame:
             for path in pdf["path"]:
                 filesystem, local = _filesystem(path)
                 info = filesystem.get_file_info(local)
-                try:
-                    with filesystem.open_input_stream(local) as handle:
-                        content = handle.read()
-                except OSError:
-                    content = None
                 rows.append((path, path.rpartition("/")[0], False, int(info.size or 0),
-                             pd.Timestamp((info.mtime_ns or 0) // 1000, unit="us", tz="UTC"), content))
+                             pd.Timestamp((info.mtime_ns or 0) // 1000, unit="us", tz="UTC"),
+                             _file_bytes(path, headers_only)))
             yield pd.DataFrame(rows, columns=schemas.INBOX_FILES.names)
 
     return paths.select("path").distinct().mapInPandas(read, schemas.INBOX_FILES)

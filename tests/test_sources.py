@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import os
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from phylloscope.functions.images import header_excerpt
 from phylloscope.operators import inference as I
 from phylloscope.sources import inbox as X
 from tests.images import jpeg, png
@@ -37,6 +39,50 @@ def test_list_directories_and_discover(spark, scratch):
     assert checked["a.jpg"].is_valid
 
 
+class CountedFile(io.BytesIO):
+    """A file that counts the bytes read from it."""
+
+    taken = 0
+
+    def read(self, size: int = -1) -> bytes:
+        data = super().read(size)
+        self.taken += len(data)
+        return data
+
+
+def stored_images() -> dict[str, bytes]:
+    """Made-up image files, sound and broken ones, with metadata and pixels of several megabytes."""
+    late = jpeg(640, 480, exif=bytes(65_000))
+    many = late[:2] + (b"\xff\xe1" + (65_000).to_bytes(2, "big") + bytes(64_998)) * 40 + late[2:]
+    return {"late.jpg": late + bytes(3_000_000), "many.jpg": many + bytes(3_000_000),
+            "gray.jpeg": jpeg(7, 9, components=1, marker=0xC2), "flat.jpg": jpeg(0, 5),
+            "big.png": png(500, 400) + bytes(3_000_000), "odd.png": png(4, 4, depth=16),
+            "cut.png": png(4, 4)[:25], "short.png": png(4, 4)[:20], "cut.jpg": late[:-25], "start.jpg": b"\xff\xd8",
+            "text.png": b"not an image", "empty.jpg": b"", "swapped.png": jpeg(2, 3),
+            "tiny-segments.jpg": b"\xff\xd8" + b"\xff\xe0\x00\x02" * 200_000 + jpeg(5, 6)[2:]}
+
+
+def test_header_excerpts_read_little_and_say_the_same(spark, scratch):
+    files = stored_images()
+    for name, data in files.items():
+        _write(f"{scratch}/in/{name}", data)
+        file = CountedFile(data)
+        assert len(header_excerpt(file)) <= 26
+        if len(data) > 3_000_000:
+            assert file.taken < 100_000, name
+    os.makedirs(f"{scratch}/in/folder.jpg")
+    whole = X.list_directories(spark, [f"{scratch}/in"], with_content=True)
+    headers = X.list_directories(spark, [f"{scratch}/in"], headers_only=True)
+    assert headers.schema == whole.schema and headers.count() == len(files) + 1
+    for facts in (I.validate_images, I.image_metadata):
+        expected = sorted(facts(whole).collect())
+        assert sorted(facts(headers).collect()) == expected
+        assert sorted(facts(X.list_paths(headers.where("NOT is_dir"), headers_only=True)).collect()) == expected
+    assert {r.filename: r.width for r in I.image_metadata(headers).collect()} == {
+        "late.jpg": 640, "many.jpg": 640, "gray.jpeg": 7, "big.png": 500, "odd.png": 4, "cut.png": 4,
+        "swapped.png": 2, "tiny-segments.jpg": 5}
+
+
 def test_select_paths_keeps_first_position(spark):
     candidates = spark.createDataFrame([("/i/a.jpg",), ("/i/b.jpg",), ("/i/c.jpg",)], "path string")
     requested = spark.createDataFrame(
