@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phylloscope.functions.ordering import sequence_numbers
 from phylloscope.functions.text import is_blank, normalized_label, unicode_strip
-from phylloscope.operators.analytics import is_healthy, latest_prediction_per_file, utc_date
+from phylloscope.operators.analytics import HEALTHY, is_healthy, latest_prediction_per_file, utc_date
+from phylloscope.session import materialize
 
 
 def latest_class_per_version(predictions: DataFrame) -> DataFrame:
@@ -138,3 +140,32 @@ def disease_trend_alerts(predictions: DataFrame, days: int = 28, deviations: flo
             .select("prediction_date", "predicted_class", "class_count", "day_total", "baseline_share",
                     "upper_limit",
                     (F.col("class_count") / F.col("day_total") > F.col("upper_limit")).alias("is_alert")))
+
+
+def disease_spread(files: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Where each disease was found: how common it is at each place and in what order it arrived there.
+
+    A place is the folder that a file came from.  ``diagnoses`` has ``file_id`` and ``final_class``,
+    compared without case and surrounding white space.  Files without a diagnosis or a
+    path are left out; healthy ones count in ``place_files`` only.  ``arrival`` numbers a disease's
+    places from 1 by the first file seen there, places without any time last.
+    """
+    known = diagnoses.select("file_id", normalized_label(F.col("final_class")).alias("disease")).where("disease != ''")
+    place = F.regexp_extract("original_path", r"(?s)^(.*)[/\\]", 1)
+    found = (files.where(F.col("original_path").isNotNull()).select("file_id", "discovered_at", place.alias("place"))
+             .join(known, "file_id").groupBy("disease", "place")
+             .agg(F.count(F.lit(1)).alias("file_count"), F.min("discovered_at").alias("first_seen"),
+                  F.max("discovered_at").alias("last_seen")))
+    spread = materialize(
+        found.join(found.groupBy("place").agg(F.sum("file_count").alias("place_files")), "place")
+        .where(F.col("disease") != HEALTHY)
+        .withColumns({"_unseen": F.col("first_seen").isNull(),
+                      "_key": F.concat(F.length("disease"), F.lit(":"), "disease", "place")}))
+    # Numbered over all diseases in parallel, then from 1 within each.
+    numbered = spread.join(sequence_numbers(spread, "_key", {"_n": F.lit(True)},
+                                            order=["disease", "_unseen", "first_seen", "place"]), "_key")
+    starts = numbered.groupBy("disease").agg(F.min("_n").alias("_first"))
+    return numbered.join(starts, "disease").select(
+        "disease", "place", "file_count", "place_files",
+        (F.col("file_count") / F.col("place_files")).alias("share"), "first_seen", "last_seen",
+        (F.col("_n") - F.col("_first") + 1).alias("arrival"))

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phylloscope.functions.ordering import sequence_numbers
 from phylloscope.functions.text import is_blank, normalized_label, unicode_strip
 from phylloscope.operators.browse import with_filename
+from phylloscope.session import materialize
 
 FLAG_COLUMNS = ("review_id", "run_id", "file_id", "reason", "suggested_label", "human_label",
                 "status", "created_at", "reviewed_at")
@@ -239,3 +241,48 @@ def review_threshold_sweep(predictions: DataFrame, review_flags: DataFrame,
             .orderBy("threshold"))
 
 
+def calibrated_at(points: DataFrame, calibration: DataFrame) -> DataFrame:
+    """``points`` (distinct ``model_version``, ``confidence``) with the ``calibrated`` value that holds there.
+
+    That is the value at the largest calibrated confidence not above the point, or at the smallest
+    one if all are above; versions that were never calibrated drop out.  Confidences have
+    four decimals, so a version has at most 10,001 rows on each side.
+    """
+    both = calibration.select("model_version", "confidence", "calibrated", F.lit(False).alias("_asked")).unionByName(
+        points.select("model_version", "confidence", F.lit(True).alias("_asked")), allowMissingColumns=True)
+    order = Window.partitionBy("model_version").orderBy("confidence", "_asked")
+    below = F.last("calibrated", ignorenulls=True).over(order)
+    least = F.first("calibrated", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (both.withColumn("calibrated", F.coalesce(below, least)).where("_asked AND calibrated IS NOT NULL")
+            .select("model_version", "confidence", "calibrated"))
+
+
+def prioritize_review_queue(review_flags: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The pending flags, those whose prediction is most likely wrong first.
+
+    ``error_chance`` comes from :func:`calibrate_confidence` over the finished reviews, for the
+    latest prediction of the flag's run and file.  It is NULL, and the flag comes last, where there is no
+    confidence or the model version has no reviews yet.  Newer flags go first among equals.
+    """
+    pending = review_flags.where(F.col("status") == "pending").select(
+        "review_id", "run_id", "file_id", "suggested_label", "created_at")
+    latest = (predictions.join(pending.select("run_id", "file_id").distinct(), ["run_id", "file_id"], "left_semi")
+              .groupBy("run_id", "file_id")
+              .agg(F.max(F.struct("processed_at", "prediction_id", "model_version", "confidence")).alias("_p"))
+              .select("run_id", "file_id", "_p.model_version", "_p.confidence"))
+    queue = materialize(pending.join(latest, ["run_id", "file_id"], "left"))
+    chances = calibrated_at(queue.where("model_version IS NOT NULL AND confidence IS NOT NULL")
+                            .select("model_version", "confidence").distinct(),
+                            calibrate_confidence(review_flags, predictions))
+    ranked = materialize(
+        queue.join(chances, ["model_version", "confidence"], "left")
+        .withColumn("error_chance", F.round(1 - F.col("calibrated"), 9))
+        .withColumns({"_unknown": F.col("error_chance").isNull(), "_likely": -F.col("error_chance"),
+                      "_undated": F.col("created_at").isNull(), "_newest": -F.unix_micros("created_at"),
+                      "_key": -F.col("review_id")}))
+    positions = sequence_numbers(ranked, "_key", {"position": F.lit(True)},
+                                 order=["_unknown", "_likely", "_undated", "_newest"])
+    return ranked.join(positions, "_key").select(
+        "position", "review_id", "run_id", "file_id", "suggested_label", "model_version", "confidence",
+        "error_chance").orderBy("position")

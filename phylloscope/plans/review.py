@@ -87,3 +87,16 @@ def review_backlog_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     from phylloscope.operators.monitoring import review_backlog_age as backlog
     (flags,) = _read(spark, tables_dir, "review_flags")
     return backlog(flags)
+
+
+def prioritize_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pending review queue, most likely mistakes first."""
+    return V.prioritize_review_queue(*_read(spark, tables_dir, "review_flags", "predictions"))
+
+
+def disease_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each disease by the folders its photos came from; reviewers' labels count before the model's."""
+    files, predictions, flags, decisions = _read(
+        spark, tables_dir, "files", "predictions", "review_flags", "review_decisions")
+    decided = V.apply_review_decisions(flags, decisions)
+    return C.disease_spread(files, C.final_diagnoses(predictions, decided))

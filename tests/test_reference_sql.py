@@ -66,6 +66,7 @@ JOBS = {
     "file_audit_trail": analytics.file_audit_trail,
     "model_disagreement_rate": analytics.model_disagreement_rate,
     "model_scorecard": analytics.model_scorecard,
+    "disease_spread": review.disease_spread,
 }
 
 # Columns a query stamps with the job's clock, left out of the comparison.

@@ -7,10 +7,13 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from phylloscope import schemas
 from phylloscope.operators import review as V
 from phylloscope.plans import review as jobs
+from phylloscope.sources.tables import read_table
+from tests.conftest import data_root
 
 T0 = dt.datetime(2026, 1, 1)  # naive times are UTC: the tests run with TZ=UTC
 
@@ -160,3 +163,44 @@ def test_review_turnaround_meets_rank_error(spark, sf001):
             below = sum(1 for h in hours if h < v - 1e-9)
             at = sum(1 for h in hours if h <= v + 1e-9)
             assert below <= (q + 0.01) * len(hours) and at >= (q - 0.01) * len(hours)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_review_queue_by_chance_of_error(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
+    flags, predictions = (read_table(spark, tables_dir, n) for n in ("review_flags", "predictions"))
+    points: dict = {}
+    for r in V.calibrate_confidence(flags, predictions).collect():
+        points.setdefault(r.model_version, []).append((r.confidence, r.calibrated))
+    latest: dict = {}
+    for r in predictions.collect():
+        age = (r.processed_at is not None, r.processed_at, r.prediction_id)
+        key = (r.run_id, r.file_id)
+        if key not in latest or age > latest[key][0]:
+            latest[key] = (age, r.model_version, r.confidence)
+    expected = []
+    for f in flags.where("status = 'pending'").collect():
+        _, version, confidence = latest.get((f.run_id, f.file_id), (None, None, None))
+        chance = None
+        if version in points and version is not None and confidence is not None:
+            fitted = sorted(points[version])
+            value = ([c for at, c in fitted if at <= confidence] or [fitted[0][1]])[-1]
+            chance = round(1 - value, 9)
+        made = f.created_at.timestamp() if f.created_at else None
+        expected.append(((chance is None, -(chance or 0), made is None, -(made or 0), -f.review_id),
+                         (f.review_id, f.run_id, f.file_id, f.suggested_label, version, confidence, chance)))
+    expected.sort(key=lambda e: e[0])
+    got = [tuple(r) for r in V.prioritize_review_queue(flags, predictions).collect()]
+    assert len(got) > 0
+    assert got == [(i, *row) for i, (_, row) in enumerate(expected, 1)]
+
+
+def test_review_queue_without_reviews(spark):
+    flags = spark.createDataFrame([(1, "r", 1, "rust", None, "pending", None)],
+                                  "review_id long, run_id string, file_id long, suggested_label string, "
+                                  "human_label string, status string, created_at timestamp")
+    none = spark.createDataFrame([], "prediction_id long, run_id string, file_id long, model_version string, "
+                                     "confidence double, processed_at timestamp")
+    assert [tuple(r) for r in V.prioritize_review_queue(flags, none).collect()] == [
+        (1, 1, "r", 1, "rust", None, None, None)]
+    assert V.prioritize_review_queue(flags.limit(0), none).count() == 0
