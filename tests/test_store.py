@@ -99,3 +99,13 @@ def test_only_changed_runs_are_written_again(spark, sf0001, scratch):
     store_sink.replace_rows(spark, store, "review_flags", edited)
     assert {path for path in files().keys() ^ written.keys()} and all(
         run in path for path in files().keys() ^ written.keys())
+
+
+def test_rows_written_are_counted_without_opening_the_store_again(spark, sf0001, scratch):
+    store = f"{scratch}/store"
+    written = jobs.write_lineage(spark, sf0001, store)
+    assert not [f for f in written.inputFiles() if f"{store}/" in f]
+    counts = {(r.table_name, r.run_id): r.rows_written for r in written.collect()}
+    stored = {(name, r.run_id): r["count"] for name in KEYS
+              for r in store_sink.read_store(spark, store, name).groupBy("run_id").count().collect()}
+    assert counts == stored
