@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 from collections import Counter
 
@@ -171,3 +172,15 @@ def test_watch_withdraws_a_path_that_late_rows_show_changing(spark, scratch):
         found.append([(r.ready_at.second, r.batch_id) for r in W.handed_off(spark, f"{scratch}/out").collect()])
     assert found == [[(4, 0)], [], [(8, 0)]]
     assert calls == [0]
+
+
+def test_tasks_of_stable_files_follow_the_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(stability, "ROWS_PER_TASK", 10)
+    observations = spark.range(500).selectExpr(
+        "concat('/in/', id % 50, '.jpg') AS path", "1L AS size_bytes", "1L AS mtime_ns",
+        "timestamp_seconds(1767225600 + id) AS observed_at")
+    found = stability.stable_files(observations)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(path#\d+, _chunk#\d+L?, 50\), REPARTITION_BY_NUM", plan)
+    assert found.count() == 50
