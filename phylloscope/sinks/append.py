@@ -1,8 +1,8 @@
 """Append a delivery of lineage rows to a store in use, with its keys and references enforced.
 
 Keys and parents are looked up among the stored rows as well as the delivered
-ones.  Only the key columns of the store are read, and joins drop stored keys
-that no delivered row names.
+ones.  Only the key columns of the store are read, each once, and joins drop stored
+keys that no delivered row names.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from phylloscope import schemas
 from phylloscope.session import materialize
 from phylloscope.sinks.exports import is_written
 from phylloscope.sinks.lineage import by_run, ensure_tables, read_store, store_path
+from phylloscope.sinks.run_files import add_runs
 from phylloscope.sources.tables import conform
 
 # Parents of each table's rows, in an order in which parents come first.
@@ -34,7 +35,7 @@ def _judge(rows: DataFrame, name: str, stored: DataFrame, parents: Mapping[str,
     """``rows`` with ``_fate``: added, repeated, or the reason why a row is refused."""
     pk = schemas.PRIMARY_KEYS[name]
     keys = rows.select(pk).distinct()
-    known = stored.select(pk).join(keys, pk, "left_semi").distinct().withColumn("_stored", F.lit(True))
+    known = stored.join(keys, pk, "left_semi").withColumn("_stored", F.lit(True))
     # Repeated rows are gone, so a key on two rows here stands for rows that differ.
     shared = rows.groupBy(pk).count().where("count > 1").select(pk, F.lit(True).alias("_shared"))
     judged = rows.join(known, pk, "left").join(shared, pk, "left")
@@ -61,7 +62,9 @@ def append_rows(spark: SparkSession, delivery: Mapping[str, DataFrame], store: s
     ``rows_added``, ``rows_repeated`` and ``rows_refused``.
     """
     ensure_tables(spark, store)
-    stored = {name: read_store(spark, store, name) for name in PARENTS}
+    # Opening a run's small files is what takes time, so each table's keys are read once.
+    stored = {name: materialize(read_store(spark, store, name).select(schemas.PRIMARY_KEYS[name]).distinct())
+              for name in PARENTS}
     judged: dict[str, DataFrame] = {}
     parents: dict[str, DataFrame] = {}
     for name in PARENTS:
@@ -69,14 +72,14 @@ def append_rows(spark: SparkSession, delivery: Mapping[str, DataFrame], store: s
         judged[name] = materialize(_judge(rows, name, stored[name], parents))
         if name in ("runs", "files"):
             pk = schemas.PRIMARY_KEYS[name]
-            parents[name] = stored[name].select(pk).union(
+            parents[name] = stored[name].union(
                 judged[name].where(F.col("_fate") == ADDED).select(pk)).where(F.col(pk).isNotNull()).distinct()
     # All rows are judged before the first is written.
     _keep_refused(spark, judged, store)
     for name in schemas.WRITE_ORDER:
         new = judged[name].where(F.col("_fate") == ADDED).drop("_fate")
         if not new.isEmpty():
-            by_run(new).write.mode("append").partitionBy("run_id").parquet(store_path(store, name))
+            add_runs(by_run(new), store_path(store, name))
     fates = None
     for name, rows in judged.items():
         part = rows.select(F.lit(name).alias("table_name"), "run_id", "_fate")
