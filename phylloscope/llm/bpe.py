@@ -30,7 +30,7 @@ PIECE = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 # Encodings of frequent pieces are kept per Python worker, up to this many.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 CACHED_LENGTH = 64
 
 

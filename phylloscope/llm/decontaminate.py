@@ -52,7 +52,7 @@ def fingerprints(texts: DataFrame, lengths: Sequence[int] = ()) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in tokens.text_blocks(batch.column(1)):
+            for row, data, offsets in tokens.text_blocks(batch.column(1), tokens.WORDS_BLOCK_BYTES):
                 found = tokens.words(data, offsets, tokens.ALPHANUMERIC)
                 rows, parts = found.rows + row, []
                 hashes = tokens.grams(found, GRAM)
@@ -73,7 +73,7 @@ def item_passages(items: DataFrame) -> DataFrame:
     """``item``, ``size`` and ``hash`` of the passages to look for: all runs of 10 words, or a whole shorter item."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in tokens.text_blocks(batch.column(1)):
+            for row, data, offsets in tokens.text_blocks(batch.column(1), tokens.WORDS_BLOCK_BYTES):
                 found = tokens.words(data, offsets, tokens.ALPHANUMERIC)
                 count = np.diff(found.first)
                 rows, parts = found.rows, []
@@ -95,7 +95,7 @@ def _extended(documents: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in tokens.text_blocks(batch.column(1)):
+            for row, data, offsets in tokens.text_blocks(batch.column(1), tokens.WORDS_BLOCK_BYTES):
                 found = tokens.words(data, offsets, tokens.ALPHANUMERIC)
                 n_rows = len(offsets) - 1
                 hits = batch.column(2).slice(row, n_rows)

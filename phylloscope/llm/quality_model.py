@@ -74,14 +74,19 @@ def _stop_hashes() -> np.ndarray:
                         np.cumsum([0, *map(len, raw)])).hashes
 
 
+def statistics_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """First row and statistics of successive blocks of a string column; NULL counts as empty."""
+    for row, data, offsets in tokens.text_blocks(column, tokens.WORDS_BLOCK_BYTES):
+        yield row, statistics(data, offsets)
+
+
 def text_statistics(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``_id`` and ``_x``, the statistics of each whole text; NULL counts as empty."""
     rows = documents.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in tokens.text_blocks(batch.column(1)):
-                found = statistics(data, offsets)
+            for row, found in statistics_blocks(batch.column(1)):
                 values = pa.FixedSizeListArray.from_arrays(found.ravel(), STATISTICS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(found)), values.cast(pa.list_(pa.float64()))],
@@ -208,8 +213,8 @@ def keep_good(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text))
-            for row, data, offsets in tokens.text_blocks(column):
-                good = model.score(statistics(data, offsets)) >= threshold
+            for row, found in statistics_blocks(column):
+                good = model.score(found) >= threshold
                 yield batch.slice(row, len(good)).filter(pa.array(good))
 
     return documents.mapInArrow(run, documents.schema)

@@ -144,7 +144,7 @@ def bitmap(shingles: np.ndarray) -> bytes:
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, ascending shingle hashes) of each text; a shorter text is one shingle, an empty one none."""
-    for row, data, offsets in tokens.text_blocks(column):
+    for row, data, offsets in tokens.text_blocks(column, tokens.WORDS_BLOCK_BYTES):
         found = tokens.words(data, offsets)
         hashes, whole = tokens.grams(found, width), tokens.fits(found, width)
         for r in range(len(offsets) - 1):

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+# Splitting into words takes some forty times the memory of the texts that are split at once.
+WORDS_BLOCK_BYTES = 512 << 10
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUE = _RANDOM.integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
