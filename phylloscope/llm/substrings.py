@@ -27,8 +27,10 @@ GRAM = 16
 BUCKET_BYTES = 16 << 20  # of text whose anchors are compared together
 SHARD_BYTES = 4 << 20  # of text for each shard; repeated text is usually a small part of it
 PIECE_BYTES = 4 << 20  # of text whose suffixes are sorted together
+_HASHED_BYTES = 32 << 10  # hashed at once, so that all steps find their values in the processor's cache
 
 _LOW = np.uint64(0xFFFFFF)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _VALUE = np.random.default_rng(50).integers(0, 2 ** 63, 256, dtype=np.uint64)
 
 
@@ -42,20 +44,31 @@ def _doubled(values: np.ndarray, widths: tuple[int, ...], join: Callable) -> np.
     return values
 
 
+def _anchored(data: np.ndarray, first: int) -> np.ndarray:
+    """The smallest hash of 16 bytes (40 bits) in the 50 bytes from each place, and its place (24 bits)."""
+    hashes = tokens.mix(_doubled(_VALUE[data], (1, 2, 4, 8), lambda a, b, w: a * _STEP ** np.uint64(w) + b))
+    place = np.arange(first, first + len(data), dtype=np.uint64)
+    return _doubled((hashes & ~_LOW) | (place & _LOW), (1, 2, 4, 8, 16, LENGTH - GRAM + 1 - 32),
+                    lambda a, b, w: np.minimum(a, b))
+
+
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of 50-byte strings with one anchor: row, first start, number of starts, anchor (40 bits)."""
-    hashes = tokens.mix(_doubled(_VALUE[data], (1, 2, 4, 8), lambda a, b, w: tokens.mix(a) * np.uint64(3) + b))
-    place = np.arange(len(data), dtype=np.uint64)
-    least = _doubled((hashes & ~_LOW) | (place & _LOW), (1, 2, 4, 8, 16, LENGTH - GRAM + 1 - 32),
-                     lambda a, b, w: np.minimum(a, b))
-    size = np.diff(offsets)
-    row = np.repeat(np.arange(len(size)), size)
-    start = np.flatnonzero(np.repeat(offsets[1:], size) - np.arange(len(data)) >= LENGTH)
-    least, row = least[start], row[start]
-    fresh = np.ones(len(start), bool)
-    fresh[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
-    first = np.flatnonzero(fresh)
-    return row[first], start[first], np.diff(np.append(first, len(start))), least[first] >> np.uint64(24)
+    least = np.empty(len(data), np.uint64)
+    for first in range(0, len(data), _HASHED_BYTES):
+        part = least[first:first + _HASHED_BYTES]
+        part[:] = _anchored(data[first:first + _HASHED_BYTES + LENGTH - 1], first)[:len(part)]
+    fresh = np.ones(len(data) + 1, bool)
+    fresh[1:-1] = least[1:] != least[:-1]
+    # A run ends with its row's last string; what begins after that is no run.
+    fresh[offsets] = True
+    fresh[np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1])] = True
+    start = np.flatnonzero(fresh)
+    count, start = np.diff(start), start[:-1]
+    row = np.searchsorted(offsets, start, "right") - 1
+    whole = start + LENGTH <= offsets[row + 1]
+    row, start, count = row[whole], start[whole], count[whole]
+    return row, start, count, least[start] >> np.uint64(24)
 
 
 def _packed(part: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -175,26 +188,24 @@ def suffix_ranks(text: np.ndarray, room: np.ndarray) -> np.ndarray:
     """
     head = _doubled(text.astype(np.uint64), (1, 2, 4), lambda a, b, w: (a << np.uint64(8 * w)) | b)
     live = np.flatnonzero(room >= 8)
-    rank = np.zeros(len(text), np.int64)
-    base = np.zeros(len(live), np.int64)
+    room = room.astype(np.int32)
+    rank = np.zeros(len(text), np.int32)
     keys, known = head[live], 8
     while True:
-        # ``base`` is the rank of each place's group, ``keys`` what tells its members apart.
-        order = np.argsort(keys, kind="stable")
-        live, base, keys = live[order], base[order], keys[order]
-        fresh = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-        first = np.flatnonzero(fresh)
+        order = np.argsort(keys)
+        live, keys = live[order], keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         size = np.diff(np.append(first, len(keys)))
+        # The rank of each group that is sorted again; the rest of ``keys`` tells its members apart.
+        base = (keys[first] >> 32) if known > 8 else np.zeros(len(first), np.int64)
         group = np.append(True, base[1:] != base[:-1])[:len(base)]
-        offset = first - np.maximum.accumulate(np.where(group, np.arange(len(base)), 0))[first]
-        rank[live] = np.repeat(base[first] + offset, size)
+        rank[live] = np.repeat(base + first - np.maximum.accumulate(np.where(group, first, 0)), size)
         if known == LENGTH:
             return rank
         longer = min(2 * known, LENGTH)
         live = live[np.repeat(size > 1, size)]
         live = live[room[live] >= longer]
-        base = rank[live]
-        keys = (base << 32) | rank[live + longer - known]
+        keys = (rank[live].astype(np.int64) << 32) | rank[live + (longer - known)]
         known = longer
 
 
@@ -217,11 +228,14 @@ class _Piece:
         self.text = text[np.repeat(heads[one] - ends + long, long) + np.arange(ends[-1])]
         room = np.repeat(ends, long) - np.arange(len(self.text))
         place = np.flatnonzero(room >= LENGTH)
-        _, first, self.string = np.unique(suffix_ranks(self.text, room)[place], return_index=True,
-                                          return_inverse=True)
-        self.least = np.full(len(first), np.iinfo(np.int64).max)
+        rank = suffix_ranks(self.text, room)[place]
+        one_place = np.full(len(self.text), -1)
+        one_place[rank] = place
+        used = one_place >= 0
+        self.string = (np.cumsum(used) - 1)[rank]
+        self.first = one_place[used]
+        self.least = np.full(len(self.first), np.iinfo(np.int64).max)
         np.minimum.at(self.least, self.string, np.repeat(first_id, long - LENGTH + 1))
-        self.first = place[first]
         self.begin = np.cumsum(long - LENGTH + 1) - (long - LENGTH + 1)
         self.ids, self.at, self.count = ids, at, sizes - LENGTH + 1
 

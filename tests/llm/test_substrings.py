@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -52,3 +53,30 @@ def test_pieces_are_merged_by_search():
     substrings.merge(pieces)
     found = sorted(tuple(map(int, r)) for p in pieces for r in zip(*p.repeats()))
     assert found == [(5, 0, 60), (7, 0, 60), (9, 0, 60)]
+
+
+def test_runs_cover_every_string_and_equal_strings_have_equal_anchors():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(97, 123, 9000).astype(np.uint8)
+    sizes = [0, 49, 50, 40_000, 9000, 3, 60_000, 0]
+    offsets = np.cumsum([0, *sizes])
+    data = rng.integers(97, 100, offsets[-1]).astype(np.uint8)
+    copies = [30_000, offsets[4], offsets[6] + 100, offsets[6] + 50_001]  # three of them lie across parts hashed at once
+    for at in copies:
+        data[at:at + len(passage)] = passage
+    row, start, count, anchor = substrings.runs(data, offsets)
+    strings = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    assert strings.tolist() == [s for a, b in zip(offsets, offsets[1:]) for s in range(a, b - 49)]
+    assert (offsets[row] <= start).all() and (start + count + 49 <= offsets[row + 1]).all()
+    of = dict(zip(strings.tolist(), np.repeat(anchor, count).tolist()))
+    for at in copies[1:]:
+        assert all(of[at + k] == of[copies[0] + k] for k in range(len(passage) - 49))
+
+
+def test_anchors_take_little_memory_beside_the_text():
+    data = np.random.default_rng(6).integers(97, 123, 4 << 20).astype(np.uint8)
+    tracemalloc.start()
+    substrings.runs(data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(data)
